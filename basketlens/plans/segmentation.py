@@ -334,3 +334,24 @@ def approx_rfm_scores(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
             .withColumn("monetary_score", m_bin.cast("int"))
             .withColumn("rfm_score", rfm_code("recency_score", "frequency_score"))
             .select(*S.SCORE_COLUMNS))
+
+
+def export_segment_audiences(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write every segment's customer ids to a folder partitioned by segment, and read it back.
+
+    Each run overwrites the previous export; every partition is a headed CSV
+    file set.  Without ``output_path`` the export goes to a fresh folder under
+    the session's shared checkpoint root.
+    """
+    from basketlens.session import scratch_path
+    from basketlens.sources import sinks
+    from pyspark.sql import types as T
+    path = output_path or scratch_path(spark, "segment-audiences")
+    segments = rfm_segmentation(spark, tables_dir, as_of).select("customer_id", "segment")
+    sinks.export_partitioned(segments, path, "segment")
+    schema = T.StructType([T.StructField("customer_id", T.LongType()), T.StructField("segment", T.StringType())])
+    return sinks.read_partitioned(spark, path, schema)
+
+
+EXPORT_SEGMENT_AUDIENCES_SQL = f"SELECT customer_id, segment FROM ({RFM_SEGMENTATION_SQL})"
