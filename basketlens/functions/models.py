@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from basketlens.functions.special import as_col, log_add_exp, log_gamma
 
@@ -59,12 +62,32 @@ def expected_spend(x, m, p, q, v) -> Column:
     return F.when(denom > 0, p * (v + x * m) / denom)
 
 
-def _series_terms(z: Column, k: Column) -> Column:
-    """Number of series terms for ratio z and polynomial growth exponent k."""
-    neg_log_z = -F.log(z)
-    base = F.lit(-math.log(SERIES_TOLERANCE)) / neg_log_z
-    growth = F.greatest(k, F.lit(0.0)) * F.log(base + 2.0) * 2.0 / neg_log_z
-    return (F.ceil(base + growth) + 10).cast("int")
+def _series_terms(z: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """Terms needed for ratio z and polynomial growth exponent k (relative size 1e-17)."""
+    neg_log_z = -np.log(np.clip(z, 1e-300, 1 - 1e-16))
+    base = -math.log(SERIES_TOLERANCE) / neg_log_z
+    growth = np.maximum(k, 0.0) * np.log(base + 2.0) * 2.0 / neg_log_z
+    return np.ceil(base + growth) + 10
+
+
+@F.pandas_udf(DoubleType())
+def _tail_series(A: pd.Series, B: pd.Series, c: pd.Series, z: pd.Series, k: pd.Series) -> pd.Series:
+    """G = sum_{j>=1} w_j with w_1 = A z / c and w_{j+1} = w_j (A+j)(B+j) z / ((c+j)(j+1)).
+
+    Vectorised over the Arrow batch: all rows advance one term per step, and a
+    row stops adding terms once it has taken the number its z requires.
+    """
+    A, B, c, z, k = (s.to_numpy(dtype=float) for s in (A, B, c, z, k))
+    ok = np.isfinite(A) & np.isfinite(B) & np.isfinite(c) & np.isfinite(z) & (z > 0)
+    needed = np.where(ok, _series_terms(np.where(ok, z, 0.5), np.where(ok, k, 0.0)), 0)
+    w = np.where(ok, A * z / np.where(ok, c, 1.0), 0.0)
+    total = np.zeros_like(w)
+    limit = int(needed.max()) if needed.size else 0
+    for j in range(1, limit + 1):
+        active = needed >= j
+        total = np.where(active, total + w, total)
+        w = np.where(active, w * (A + j) * (B + j) * z / ((c + j) * (j + 1)), 0.0)
+    return pd.Series(np.where(ok, total, np.nan))
 
 
 def expected_purchases(x, tx, T, t, r, alpha, a, b) -> Column:
@@ -75,7 +98,9 @@ def expected_purchases(x, tx, T, t, r, alpha, a, b) -> Column:
     Writing 2F1 = 1 + (a-1) G removes the removable singularity at a = 1:
     E = c [(1 - (1-z)^(a-1))/(a-1) - (1-z)^(a-1) G] / D.  The series G is
     summed until its terms fall below 1e-17 relative to the ratio z, which is
-    below 1 whenever α + T > 0.
+    below 1 whenever α + T > 0.  Only the series runs in Python, as an
+    Arrow-batched pandas UDF that advances every row of a batch at once; the
+    rest of the expression stays in the JVM.
     """
     x, tx, T, t = as_col(x), as_col(tx), as_col(T), as_col(t)
     r, alpha, a, b = as_col(r), as_col(alpha), as_col(a), as_col(b)
@@ -85,15 +110,7 @@ def expected_purchases(x, tx, T, t, r, alpha, a, b) -> Column:
     c = a + b + x - 1
     log_one_minus_z = F.log1p(-z)
     first = F.when(B == 0, -log_one_minus_z).otherwise(-F.expm1(B * log_one_minus_z) / B)
-    w1 = A * z / c
-    n_terms = _series_terms(z, a - r - x - 2)
-    series = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(n_terms, F.lit(2))),
-        F.struct(w1.alias("w"), F.lit(0.0).alias("s")),
-        lambda acc, j: F.struct(
-            (acc["w"] * (A + j) * (B + j) * z / ((c + j) * (j + 1))).alias("w"),
-            (acc["s"] + acc["w"]).alias("s")),
-    )["s"]
+    series = _tail_series(A, B, c, z, a - r - x - 2)
     numerator = c * (first - F.exp(B * log_one_minus_z) * series)
     ratio_term = F.when(x > 0, a / (b + x - 1) * F.exp((r + x) * (F.log(alpha + T) - F.log(alpha + tx)))) \
         .otherwise(F.lit(0.0))
@@ -113,15 +130,13 @@ def lifetime_values(x, tx, T, m, purchase_params, spend_params, months=(1, 6, 12
     x, tx, T, m = as_col(x), as_col(tx), as_col(T), as_col(m)
     spend = expected_spend(x, m, p, q, v)
     horizon = max(months)
-    monthly = F.transform(
-        F.sequence(F.lit(0), F.lit(horizon)),
-        lambda i: expected_purchases(x, tx, T, i.cast("double") * F.lit(weeks_per_month), r, alpha, a, b))
+    # One forecast per month boundary, shared by every horizon.
+    monthly = [F.lit(0.0)] + [expected_purchases(x, tx, T, float(i) * weeks_per_month, r, alpha, a, b)
+                              for i in range(1, horizon + 1)]
     out = {}
     for k in months:
-        total = F.aggregate(
-            F.sequence(F.lit(1), F.lit(k)),
-            F.lit(0.0),
-            lambda acc, i: acc + (F.element_at(monthly, i + 1) - F.element_at(monthly, i))
-            / F.pow(F.lit(1.0 + discount_rate), i.cast("double")))
+        total = F.lit(0.0)
+        for i in range(1, k + 1):
+            total = total + (monthly[i] - monthly[i - 1]) / F.lit((1.0 + discount_rate) ** i)
         out[k] = F.when(spend.isNotNull(), spend * total)
     return out

@@ -14,13 +14,14 @@ quantiles (``exact_quantiles``), which first collapse rows to distinct
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.rfm import quantile_bin
+from basketlens.operators.selection import edge_positions, interpolated, select_positions
 from basketlens.session import shuffle_partitions
 
 # Largest (range, group) statistics table that is broadcast to the ranges.
@@ -69,8 +70,8 @@ def exact_positions(df: DataFrame, order_col: str, group_cols: Sequence[str] = (
         cached.append(ranged)
 
     keys = ["_range"] + group_cols
-    per_value = (ranged.filter(value.isNotNull())
-                 .groupBy(*keys, order_col).agg(F.sum("_w").alias("_c")))
+    # Null values weigh 0 but still give their range a statistics row.
+    per_value = ranged.groupBy(*keys, order_col).agg(F.sum("_w").alias("_c"))
     stats = per_value.groupBy(*keys).agg(
         F.sum("_c").alias("_cnt"),
         F.min(order_col).alias("_minv"),
@@ -117,136 +118,127 @@ def exact_positions(df: DataFrame, order_col: str, group_cols: Sequence[str] = (
             .drop("_range", "_w", "_lpos", "_lrank", "_offset", "_total", "_minv", "_minv_first"))
 
 
-def _edge_rows(pos: Column, n: Column, k: int) -> Column:
-    """True for rows whose 0-based position is needed by an interpolated edge i/k."""
-    i = F.sequence(F.lit(0), F.lit(k))
-    return F.exists(i, lambda j: ((pos - 1) == F.floor(j * (n - 1) / k))
-                    | ((pos - 1) == F.ceil(j * (n - 1) / k)))
-
-
-def quantile_edges(positioned: DataFrame, value_col: str, k: int, group_cols: Sequence[str] = (),
-                   pos_col: str = "_pos", n_col: str = "_n") -> DataFrame:
-    """The k+1 linearly interpolated quantile edges at i/k per group, as an array column ``edges``.
-
-    Only the at most 2(k+1) rows per group sitting at the needed positions are
-    kept, so the aggregate is tiny whatever the input size.
-    """
-    group_cols = list(group_cols)
-    picks = (positioned.filter(_edge_rows(F.col(pos_col), F.col(n_col), k))
-             .groupBy(*group_cols).agg(
-                 F.first(n_col).alias("_n"),
-                 F.map_from_entries(F.collect_set(F.struct((F.col(pos_col) - 1).alias("p"),
-                                                          F.col(value_col).cast("double").alias("v"))))
-                 .alias("_at")))
-
-    def edge(j: int) -> Column:
-        exact = F.lit(j) * (F.col("_n") - 1)
-        lo = F.floor(exact / k)
-        hi = F.ceil(exact / k)
-        frac = (exact - lo * k) / F.lit(float(k))
-        v_lo = F.element_at("_at", lo)
-        v_hi = F.element_at("_at", hi)
-        return v_lo + (v_hi - v_lo) * frac
-
-    return picks.select(*group_cols, "_n", F.array(*[edge(j) for j in range(k + 1)]).alias("edges"))
-
-
-def has_duplicate_edges(edges: Column) -> Column:
-    return F.size(F.array_distinct(edges)) < F.size(edges)
-
-
 def quantile_bins(df: DataFrame, value_col: str, k: int, out_col: str, key_cols: Sequence[str],
                   group_cols: Sequence[str] = (), by_row: bool = False,
                   on_duplicate_edges: str = "raise", descending_labels: bool = False) -> DataFrame:
     """Right-closed quantile bins 1..k of ``value_col`` within each group.
 
+    With ranks r (1-based) among n values, ``bin = max(1, ceil(k (r-1)/(n-1)))``.
     ``by_row=False`` ranks values with ties sharing the lowest rank, so equal
     values share a bin.  ``by_row=True`` ranks by (value, key), so equal values
-    can fall in different bins.  ``on_duplicate_edges`` decides what happens
-    when two interpolated edges coincide: 'raise' fails the job, 'drop_group'
-    removes that group's rows, 'ignore' keeps the rank formula's bins.
+    can fall in different bins; it needs one numeric key column.
+
+    The bin only depends on which of k-1 order statistics the row exceeds:
+    ``bin = 1 + #{i in 1..k-1 : value > s(floor(i (n-1)/k))}`` where s(p) is the
+    value at 0-based position p.  Those few order statistics come from an
+    exact distributed selection, so no customer is ranked individually and
+    nothing is sorted.  ``on_duplicate_edges`` decides what happens when two
+    of the k+1 interpolated edges coincide: 'raise' fails the job,
+    'drop_group' removes the group's rows, 'ignore' keeps the bins.
     ``descending_labels`` maps bin b to k + 1 - b.  Null values get a null bin.
-    The result is persisted, so chained scores do not recompute each other.
     """
-    key_cols = list(key_cols)
+    spark = df.sparkSession
     group_cols = list(group_cols)
-    cached: list[DataFrame] = []
-    positioned = exact_positions(df, value_col, group_cols, key_cols, cached=cached)
-    rank = F.col("_pos") if by_row else F.col("_rank")
-    b = quantile_bin(rank, F.col("_n"), k)
+    counts, found = select_positions(df, value_col, group_cols, lambda n: edge_positions(n, k))
+    # Without groups, every row joins the single threshold row through a constant key.
+    ungrouped = not group_cols
+    if ungrouped:
+        df = df.withColumn("_one", F.lit(0))
+        group_cols = ["_one"]
+        counts = {(0,): n for n in counts.values()}
+        found = {((0,), t): v for (_, t), v in found.items()}
+    rows, bad = [], []
+    for key, n in counts.items():
+        if n == 0:
+            continue
+        at = {t: v for (kk, t), (v, _) in found.items() if kk == key}
+        edges = [interpolated(at, n, i, k) for i in range(k + 1)]
+        if n > 1 and len(set(edges)) < len(edges):
+            if on_duplicate_edges == "raise":
+                raise DuplicateEdges(f"quantile edges of {value_col} are not unique for {key or 'all rows'}: {edges}")
+            if on_duplicate_edges == "drop_group":
+                bad.append(key)
+                continue
+        cuts = [(i * (n - 1)) // k for i in range(1, k)]
+        rows.append((*key, [float(at[c]) for c in cuts], [float(found[(key, c)][1]) for c in cuts],
+                     [int(c) for c in cuts]))
+    if on_duplicate_edges not in ("raise", "drop_group", "ignore"):
+        raise ValueError(f"unknown on_duplicate_edges: {on_duplicate_edges}")
+    value = F.col(value_col)
+    key_schema = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in group_cols]
+    table_schema = ", ".join(key_schema + ["_th array<double>", "_less array<double>", "_cut array<bigint>"])
+    thresholds = spark.createDataFrame(rows, table_schema)
+    if by_row:
+        if len(key_cols) != 1:
+            raise ValueError("by_row bins need exactly one numeric key column")
+        tie = key_cols[0]
+        # Within each tied value at a cut, find the key at the cut's offset.
+        wanted = {}
+        tie_rows = []
+        for r in rows:
+            key = tuple(r[:len(group_cols)])
+            for i, (v, less, cut) in enumerate(zip(r[-3], r[-2], r[-1])):
+                wanted[(*key, i)] = [int(cut - less)]
+                tie_rows.append((*key, i, v))
+        tie_table = spark.createDataFrame(tie_rows, ", ".join(key_schema + ["_i int", "_tv double"]))
+        tied = df.join(F.broadcast(tie_table) if len(tie_rows) <= STATS_BROADCAST_ROWS else tie_table, group_cols)
+        tied = tied.filter(value.cast("double") == F.col("_tv")).select(*group_cols, "_i", F.col(tie))
+        _, tie_found = select_positions(tied, tie, group_cols + ["_i"], wanted)
+        key_rows = {}
+        for (kk, _), (v, _) in tie_found.items():
+            key_rows.setdefault(tuple(kk[:-1]), {})[kk[-1]] = v
+        rows = [(*r[:len(group_cols)], r[-3], [float(key_rows[tuple(r[:len(group_cols)])][i])
+                                               for i in range(len(r[-3]))]) for r in rows]
+        thresholds = spark.createDataFrame(rows, ", ".join(key_schema + ["_th array<double>", "_tk array<double>"]))
+        past = F.zip_with("_th", "_tk", lambda th, tk: F.when(
+            (value > th) | ((value == th) & (F.col(tie).cast("double") > tk)), 1).otherwise(0))
+        b = F.lit(1) + F.aggregate(past, F.lit(0), lambda acc, x: acc + x)
+    else:
+        b = F.lit(1) + F.size(F.filter("_th", lambda th: value > th))
     if descending_labels:
         b = F.lit(k + 1) - b
-    out = (positioned.withColumn(out_col, F.when(F.col(value_col).isNotNull(), b).cast("int"))
-           .persist(StorageLevel.MEMORY_AND_DISK))
-    if on_duplicate_edges != "ignore":
-        edges = quantile_edges(out, value_col, k, group_cols)
-        flagged = edges.withColumn("_dup", has_duplicate_edges(F.col("edges")) & (F.col("_n") > 1))
-        if on_duplicate_edges == "raise":
-            bad = flagged.filter("_dup").select(*group_cols, "edges").limit(1).collect()
-            if bad:
-                raise DuplicateEdges(f"quantile edges of {value_col} are not unique: {bad[0]}")
-        elif on_duplicate_edges == "drop_group":
-            # The edge aggregate scans all of ``out``, which materialises it.
-            bad = flagged.filter("_dup").select(*group_cols).collect()
-            if bad and not group_cols:
-                out = out.limit(0)
-            elif bad:
-                spark = df.sparkSession
-                bad_df = spark.createDataFrame(bad, out.select(*group_cols).schema)
-                out = out.join(F.broadcast(bad_df), group_cols, "left_anti")
-        else:
-            raise ValueError(f"unknown on_duplicate_edges: {on_duplicate_edges}")
-    else:
-        out.count()
-    # ``out`` is materialised now; the intermediate ranges are no longer needed.
-    for frame in cached:
-        frame.unpersist()
-    return out.drop("_pos", "_rank", "_n")
+    side = F.broadcast(thresholds) if len(rows) <= STATS_BROADCAST_ROWS else thresholds
+    how = "inner" if on_duplicate_edges == "drop_group" else "left"
+    joined = df.join(side, group_cols, how)
+    binned = joined.withColumn(out_col, F.when(value.isNotNull() & F.col("_th").isNotNull(), b).cast("int"))
+    return binned.drop("_th", "_less", "_cut", "_tk", "_one")
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                     names: Sequence[str] | None = None) -> DataFrame:
     """Exact linearly interpolated quantiles of each numeric column, one row per column.
 
-    Rows are first reduced to (column, value, count) with a map-side combine,
-    so only distinct values are shuffled and ranked; a value held by a third
-    of all rows is a single weighted row.  Output columns: ``column_name`` and
-    one double per probability (named by ``names``), null when a column has no values.
+    The columns are stacked into (column, value) pairs and the needed order
+    statistics found by exact distributed selection; only a few values per
+    column reach the driver.  NaN counts as missing.  Output: ``column_name``
+    and one double per probability (named by ``names``), null for a column
+    without values.
     """
     names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
         for c in columns])).alias("s")).select("s.*")
-    # NaN is treated as missing, like null.
-    counts = (stacked.filter(F.col("value").isNotNull() & ~F.isnan("value"))
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c")))
-    positioned = exact_positions(counts, "value", ["column_name"], weight_col="_c")
-    # Row covering 0-based position p: first < p + 1 <= pos, with first = pos - count + 1.
-    targets = []
-    for p in probs:
-        exact = F.lit(float(p)) * (F.col("_n") - 1)
-        targets.append((F.floor(exact), F.ceil(exact), exact - F.floor(exact)))
-    covered = positioned.withColumn("_first", F.col("_pos") - F.col("_c") + 1)
-    needed = None
-    for lo, hi, _ in targets:
-        cond = ((F.col("_first") <= lo + 1) & (lo + 1 <= F.col("_pos"))) | \
-               ((F.col("_first") <= hi + 1) & (hi + 1 <= F.col("_pos")))
-        needed = cond if needed is None else needed | cond
-    picks = (covered.filter(needed).groupBy("column_name").agg(
-        F.first("_n").alias("_n"),
-        F.collect_list(F.struct("_first", "_pos", "value")).alias("_runs")))
-
-    def value_at(position: Column) -> Column:
-        hit = F.filter("_runs", lambda s: (s["_first"] <= position + 1) & (position + 1 <= s["_pos"]))
-        return F.element_at(hit, 1)["value"]
-
-    cols = []
-    for name, p in zip(names, probs):
-        exact = F.lit(float(p)) * (F.col("_n") - 1)
-        lo, hi = F.floor(exact), F.ceil(exact)
-        v_lo, v_hi = value_at(lo), value_at(hi)
-        cols.append((v_lo + (v_hi - v_lo) * (exact - lo)).alias(name))
-    found = picks.select("column_name", *cols)
-    spark = df.sparkSession
-    all_cols = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    return all_cols.join(found, "column_name", "left")
+
+    def needed(n: int) -> list[int]:
+        out = set()
+        for p in probs:
+            exact = p * (n - 1)
+            out.update({int(math.floor(exact)), int(math.ceil(exact))})
+        return sorted(out)
+
+    counts, found = select_positions(stacked, "value", ["column_name"], needed)
+    rows = []
+    for c in columns:
+        n = counts.get((c,), 0)
+        vals = []
+        for p in probs:
+            if n == 0:
+                vals.append(None)
+                continue
+            exact = p * (n - 1)
+            lo, hi = int(math.floor(exact)), int(math.ceil(exact))
+            v_lo, v_hi = found[((c,), lo)][0], found[((c,), hi)][0]
+            vals.append(v_lo + (v_hi - v_lo) * (exact - lo))
+        rows.append((c, *vals))
+    schema = ", ".join(["column_name string"] + [f"{n} double" for n in names])
+    return df.sparkSession.createDataFrame(rows, schema)

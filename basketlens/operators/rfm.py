@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +52,8 @@ def rfm_scores(metrics: DataFrame, group_cols: Sequence[str] = (), on_duplicate_
     """
     group_cols = list(group_cols)
     keys = ["customer_id"]
+    # Each score reads the customer table a few times (sketch, histogram, binning).
+    metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
     scored = quantile_bins(metrics, "recency", QUINTILES, "recency_score", keys, group_cols,
                            on_duplicate_edges=on_duplicate_edges, descending_labels=True)
     scored = quantile_bins(scored, "frequency", QUINTILES, "frequency_score", keys, group_cols,

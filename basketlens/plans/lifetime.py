@@ -238,7 +238,8 @@ def lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def value_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four value tiers A-D by 12-month CLV quartiles of the usable histories."""
     scored = SC.with_lifetime_values(usable_histories(spark, tables_dir), (12,), names=["clv"])
-    return SC.value_tiers(scored.select("customer_id", "clv")).select("customer_id", "clv", "segment")
+    scored = scored.select("customer_id", "clv").persist(StorageLevel.MEMORY_AND_DISK)
+    return SC.value_tiers(scored).select("customer_id", "clv", "segment")
 
 
 def approx_value_tier_edges(spark: SparkSession, tables_dir: str, relative_error: float = 0.001) -> DataFrame:

@@ -25,6 +25,8 @@ def score_summary(summary: DataFrame, purchase_params=SC.DEFAULT_PURCHASE_PARAMS
     """Expected spend, CLV over ``months`` and A-D tier for each summarised customer."""
     scored = SC.with_expected_spend(summary, spend_params)
     scored = SC.with_lifetime_values(scored, (months,), purchase_params, spend_params, names=["clv"])
+    # Tiering reads the scores several times (range sampling, ranking, edges): compute them once.
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     return SC.value_tiers(scored).select(*S.VALUE_COLUMNS)
 
 
