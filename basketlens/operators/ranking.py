@@ -7,15 +7,17 @@ counts each range, turns the counts into offsets on a table with one row per
 include the tie-break, so a single hot value is spread over many ranges.
 The result is exact; the sampled boundaries only affect balance.
 
-Positions drive quantile bins (``quantile_bins``) and exact interpolated
-quantiles (``exact_quantiles``), which first collapse rows to distinct
-(column, value) counts so that only distinct values are shuffled.
+Quantile bins (``quantile_bins``) and exact interpolated quantiles
+(``exact_quantiles``) need only a few order statistics per group, so they use
+the exact distributed selection of ``basketlens.operators.selection``
+instead of ranking every row.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -118,90 +120,150 @@ def exact_positions(df: DataFrame, order_col: str, group_cols: Sequence[str] = (
             .drop("_range", "_w", "_lpos", "_lrank", "_offset", "_total", "_minv", "_minv_first"))
 
 
+@dataclass(frozen=True)
+class BinSpec:
+    """One binned column: its source, output, tie rule, duplicate-edge rule and label order."""
+    value_col: str
+    out_col: str
+    by_row: bool = False
+    on_duplicate_edges: str = "raise"
+    descending_labels: bool = False
+
+
 def quantile_bins(df: DataFrame, value_col: str, k: int, out_col: str, key_cols: Sequence[str],
                   group_cols: Sequence[str] = (), by_row: bool = False,
                   on_duplicate_edges: str = "raise", descending_labels: bool = False) -> DataFrame:
-    """Right-closed quantile bins 1..k of ``value_col`` within each group.
+    """Right-closed quantile bins 1..k of ``value_col`` within each group; see ``quantile_bins_many``."""
+    spec = BinSpec(value_col, out_col, by_row, on_duplicate_edges, descending_labels)
+    return quantile_bins_many(df, [spec], k, key_cols, group_cols)
+
+
+def quantile_bins_many(df: DataFrame, specs: Sequence[BinSpec], k: int, key_cols: Sequence[str],
+                       group_cols: Sequence[str] = ()) -> DataFrame:
+    """Right-closed quantile bins 1..k of several columns within each group, in shared Spark jobs.
 
     With ranks r (1-based) among n values, ``bin = max(1, ceil(k (r-1)/(n-1)))``.
-    ``by_row=False`` ranks values with ties sharing the lowest rank, so equal
-    values share a bin.  ``by_row=True`` ranks by (value, key), so equal values
-    can fall in different bins; it needs one numeric key column.
+    A spec with ``by_row=False`` ranks values with ties sharing the lowest
+    rank, so equal values share a bin; ``by_row=True`` ranks by (value, key),
+    so equal values can fall in different bins, and needs one numeric key.
 
     The bin only depends on which of k-1 order statistics the row exceeds:
     ``bin = 1 + #{i in 1..k-1 : value > s(floor(i (n-1)/k))}`` where s(p) is the
-    value at 0-based position p.  Those few order statistics come from an
-    exact distributed selection, so no customer is ranked individually and
-    nothing is sorted.  ``on_duplicate_edges`` decides what happens when two
-    of the k+1 interpolated edges coincide: 'raise' fails the job,
-    'drop_group' removes the group's rows, 'ignore' keeps the bins.
-    ``descending_labels`` maps bin b to k + 1 - b.  Null values get a null bin.
+    value at 0-based position p.  The columns are stacked into (spec, value)
+    pairs and those few order statistics found by one exact distributed
+    selection, so no customer is ranked individually and nothing is sorted;
+    a final join of a small threshold table (one row per group) bins every
+    column at once.  ``on_duplicate_edges`` decides what happens when two of
+    the k+1 interpolated edges coincide: 'raise' fails the job, 'drop_group'
+    removes the group's rows, 'ignore' keeps the bins.  ``descending_labels``
+    maps bin b to k + 1 - b.  Null and NaN values get a null bin.
     """
     spark = df.sparkSession
     group_cols = list(group_cols)
-    counts, found = select_positions(df, value_col, group_cols, lambda n: edge_positions(n, k))
-    # Without groups, every row joins the single threshold row through a constant key.
-    ungrouped = not group_cols
-    if ungrouped:
-        df = df.withColumn("_one", F.lit(0))
-        group_cols = ["_one"]
-        counts = {(0,): n for n in counts.values()}
-        found = {((0,), t): v for (_, t), v in found.items()}
-    rows, bad = [], []
+    specs = list(specs)
+    for spec in specs:
+        if spec.on_duplicate_edges not in ("raise", "drop_group", "ignore"):
+            raise ValueError(f"unknown on_duplicate_edges: {spec.on_duplicate_edges}")
+    stacked = df.select(*group_cols, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("_spec"), F.col(spec.value_col).cast("double").alias("_v"))
+        for i, spec in enumerate(specs)])).alias("_s")).select(*group_cols, "_s._spec", "_s._v")
+    counts, found = select_positions(stacked, "_v", group_cols + ["_spec"], lambda n: edge_positions(n, k))
+
+    # Per group: for each spec the cut values, the rows below each cut and the cut positions.
+    cuts_of: dict[tuple, dict[int, tuple[list[float], list[int], list[int]]]] = {}
+    dropped: set = set()
     for key, n in counts.items():
+        group, i = tuple(key[:-1]), key[-1]
         if n == 0:
             continue
+        spec = specs[i]
         at = {t: v for (kk, t), (v, _) in found.items() if kk == key}
-        edges = [interpolated(at, n, i, k) for i in range(k + 1)]
+        edges = [interpolated(at, n, j, k) for j in range(k + 1)]
         if n > 1 and len(set(edges)) < len(edges):
-            if on_duplicate_edges == "raise":
-                raise DuplicateEdges(f"quantile edges of {value_col} are not unique for {key or 'all rows'}: {edges}")
-            if on_duplicate_edges == "drop_group":
-                bad.append(key)
-                continue
-        cuts = [(i * (n - 1)) // k for i in range(1, k)]
-        rows.append((*key, [float(at[c]) for c in cuts], [float(found[(key, c)][1]) for c in cuts],
-                     [int(c) for c in cuts]))
-    if on_duplicate_edges not in ("raise", "drop_group", "ignore"):
-        raise ValueError(f"unknown on_duplicate_edges: {on_duplicate_edges}")
-    value = F.col(value_col)
-    key_schema = [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in group_cols]
-    table_schema = ", ".join(key_schema + ["_th array<double>", "_less array<double>", "_cut array<bigint>"])
-    thresholds = spark.createDataFrame(rows, table_schema)
-    if by_row:
+            where = f"group {group}" if group else "all rows"
+            if spec.on_duplicate_edges == "raise":
+                raise DuplicateEdges(f"quantile edges of {spec.value_col} are not unique for {where}: {edges}")
+            if spec.on_duplicate_edges == "drop_group":
+                dropped.add(group)
+        cuts = [(j * (n - 1)) // k for j in range(1, k)]
+        cuts_of.setdefault(group, {})[i] = ([float(at[c]) for c in cuts],
+                                            [int(found[(key, c)][1]) for c in cuts], cuts)
+
+    # For by-row specs, the key at each cut's offset among the rows tied at the cut value.
+    tie_keys: dict[tuple, dict[int, list[float]]] = {}
+    row_specs = [i for i, spec in enumerate(specs) if spec.by_row]
+    if row_specs:
         if len(key_cols) != 1:
             raise ValueError("by_row bins need exactly one numeric key column")
         tie = key_cols[0]
-        # Within each tied value at a cut, find the key at the cut's offset.
-        wanted = {}
-        tie_rows = []
-        for r in rows:
-            key = tuple(r[:len(group_cols)])
-            for i, (v, less, cut) in enumerate(zip(r[-3], r[-2], r[-1])):
-                wanted[(*key, i)] = [int(cut - less)]
-                tie_rows.append((*key, i, v))
-        tie_table = spark.createDataFrame(tie_rows, ", ".join(key_schema + ["_i int", "_tv double"]))
-        tied = df.join(F.broadcast(tie_table) if len(tie_rows) <= STATS_BROADCAST_ROWS else tie_table, group_cols)
-        tied = tied.filter(value.cast("double") == F.col("_tv")).select(*group_cols, "_i", F.col(tie))
-        _, tie_found = select_positions(tied, tie, group_cols + ["_i"], wanted)
-        key_rows = {}
+        tie_rows, wanted = [], {}
+        for group, per_spec in cuts_of.items():
+            for i in row_specs:
+                if i not in per_spec:
+                    continue
+                values, less, cuts = per_spec[i]
+                for j, (v, below, cut) in enumerate(zip(values, less, cuts)):
+                    tie_rows.append((*group, i, j, v))
+                    wanted[(*group, i, j)] = [cut - below]
+        tie_schema = ", ".join(_schema_of(df, group_cols) + ["_spec int", "_j int", "_tv double"])
+        tie_table = spark.createDataFrame(tie_rows, tie_schema)
+        tied_long = df.select(*group_cols, F.col(tie), F.explode(F.array(*[
+            F.struct(F.lit(i).alias("_spec"), F.col(specs[i].value_col).cast("double").alias("_v"))
+            for i in row_specs])).alias("_s")).select(*group_cols, tie, "_s._spec", "_s._v")
+        tied = (tied_long.join(_maybe_broadcast(tie_table, len(tie_rows)), group_cols + ["_spec"])
+                .filter(F.col("_v") == F.col("_tv")).select(*group_cols, "_spec", "_j", F.col(tie)))
+        _, tie_found = select_positions(tied, tie, group_cols + ["_spec", "_j"], wanted)
         for (kk, _), (v, _) in tie_found.items():
-            key_rows.setdefault(tuple(kk[:-1]), {})[kk[-1]] = v
-        rows = [(*r[:len(group_cols)], r[-3], [float(key_rows[tuple(r[:len(group_cols)])][i])
-                                               for i in range(len(r[-3]))]) for r in rows]
-        thresholds = spark.createDataFrame(rows, ", ".join(key_schema + ["_th array<double>", "_tk array<double>"]))
-        past = F.zip_with("_th", "_tk", lambda th, tk: F.when(
-            (value > th) | ((value == th) & (F.col(tie).cast("double") > tk)), 1).otherwise(0))
-        b = F.lit(1) + F.aggregate(past, F.lit(0), lambda acc, x: acc + x)
-    else:
-        b = F.lit(1) + F.size(F.filter("_th", lambda th: value > th))
-    if descending_labels:
-        b = F.lit(k + 1) - b
-    side = F.broadcast(thresholds) if len(rows) <= STATS_BROADCAST_ROWS else thresholds
-    how = "inner" if on_duplicate_edges == "drop_group" else "left"
-    joined = df.join(side, group_cols, how)
-    binned = joined.withColumn(out_col, F.when(value.isNotNull() & F.col("_th").isNotNull(), b).cast("int"))
-    return binned.drop("_th", "_less", "_cut", "_tk", "_one")
+            group, i, j = tuple(kk[:-2]), kk[-2], kk[-1]
+            slot = tie_keys.setdefault(group, {}).setdefault(i, [0.0] * (k - 1))
+            slot[j] = float(v)
+
+    # Threshold table: one row per group, an array of cut values (and cut keys) per spec.
+    ungrouped = not group_cols
+    join_cols = ["_one"] if ungrouped else group_cols
+    columns = []
+    for i, spec in enumerate(specs):
+        columns.append(f"_th{i} array<double>")
+        if spec.by_row:
+            columns.append(f"_tk{i} array<double>")
+    rows = []
+    for group, per_spec in cuts_of.items():
+        if group in dropped:
+            continue
+        row = [0] if ungrouped else list(group)
+        for i, spec in enumerate(specs):
+            row.append(per_spec[i][0] if i in per_spec else None)
+            if spec.by_row:
+                row.append(tie_keys.get(group, {}).get(i) if i in per_spec else None)
+        rows.append(tuple(row))
+    key_schema = ["_one int"] if ungrouped else _schema_of(df, group_cols)
+    thresholds = spark.createDataFrame(rows, ", ".join(key_schema + columns))
+    if ungrouped:
+        df = df.withColumn("_one", F.lit(0))
+    how = "inner" if any(spec.on_duplicate_edges == "drop_group" for spec in specs) and dropped else "left"
+    joined = df.join(_maybe_broadcast(thresholds, len(rows)), join_cols, how)
+    helper = ["_one"] if ungrouped else []
+    for i, spec in enumerate(specs):
+        value = F.col(spec.value_col).cast("double")
+        th = F.col(f"_th{i}")
+        if spec.by_row:
+            tie_value = F.col(key_cols[0]).cast("double")
+            past = F.zip_with(th, f"_tk{i}", lambda t, tk: F.when(
+                (value > t) | ((value == t) & (tie_value > tk)), 1).otherwise(0))
+            b = F.lit(1) + F.aggregate(past, F.lit(0), lambda acc, x: acc + x)
+            helper.append(f"_tk{i}")
+        else:
+            b = F.lit(1) + F.size(F.filter(th, lambda t: value > t))
+        if spec.descending_labels:
+            b = F.lit(k + 1) - b
+        present = value.isNotNull() & ~F.isnan(value) & th.isNotNull()
+        joined = joined.withColumn(spec.out_col, F.when(present, b).cast("int"))
+        helper.append(f"_th{i}")
+    return joined.drop(*helper)
+
+
+def _schema_of(df: DataFrame, cols: Sequence[str]) -> list[str]:
+    return [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in cols]
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

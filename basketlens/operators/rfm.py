@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.dates import elapsed_days, ts_literal
 from basketlens.functions.rfm import STANDARD_SEGMENTS, label_segments, rfm_code
 from basketlens.operators.cleaning import drop_cancellations, drop_incomplete, positive_spenders
-from basketlens.operators.ranking import quantile_bins
+from basketlens.operators.ranking import BinSpec, quantile_bins_many
 
 DEFAULT_AS_OF = "2024-12-11 00:00:00"
 QUINTILES = 5
@@ -52,14 +52,12 @@ def rfm_scores(metrics: DataFrame, group_cols: Sequence[str] = (), on_duplicate_
     """
     group_cols = list(group_cols)
     keys = ["customer_id"]
-    # Each score reads the customer table a few times (sketch, histogram, binning).
+    # The scores read the customer table a few times (sketch, histogram, binning).
     metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
-    scored = quantile_bins(metrics, "recency", QUINTILES, "recency_score", keys, group_cols,
-                           on_duplicate_edges=on_duplicate_edges, descending_labels=True)
-    scored = quantile_bins(scored, "frequency", QUINTILES, "frequency_score", keys, group_cols,
-                           by_row=True, on_duplicate_edges="ignore")
-    scored = quantile_bins(scored, "monetary", QUINTILES, "monetary_score", keys, group_cols,
-                           on_duplicate_edges=on_duplicate_edges)
+    specs = [BinSpec("recency", "recency_score", on_duplicate_edges=on_duplicate_edges, descending_labels=True),
+             BinSpec("frequency", "frequency_score", by_row=True, on_duplicate_edges="ignore"),
+             BinSpec("monetary", "monetary_score", on_duplicate_edges=on_duplicate_edges)]
+    scored = quantile_bins_many(metrics, specs, QUINTILES, keys, group_cols)
     return scored.withColumn("rfm_score", rfm_code("recency_score", "frequency_score"))
 
 

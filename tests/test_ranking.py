@@ -153,3 +153,33 @@ def test_fence_example(spark):
     capped = [r[0] for r in cap_outliers(df, outlier_fences(df, ["quantity"]), ["quantity"]).collect()]
     assert -146 in capped and 246 in capped and None in capped
     assert -10000 not in capped and 10000 not in capped
+
+
+def test_many_bins_per_group_match_rank_rules(spark):
+    from basketlens.operators.ranking import BinSpec, quantile_bins_many
+    rng = np.random.default_rng(7)
+    rows = []
+    for g, size in (("a", 40), ("b", 23), ("c", 1)):
+        for i in range(size):
+            rows.append((len(rows) + 1, g, float(rng.integers(0, 9)), float(rng.normal()), int(rng.integers(1, 4))))
+    # Odd rows: a null and a NaN value, and a group whose values are all null.
+    rows.append((len(rows) + 1, "a", None, float("nan"), 2))
+    rows.append((len(rows) + 1, "d", None, None, None))
+    df = spark.createDataFrame(rows, "id long, grp string, x double, y double, f long")
+    specs = [BinSpec("x", "bx", on_duplicate_edges="ignore", descending_labels=True),
+             BinSpec("y", "by"),
+             BinSpec("f", "bf", by_row=True, on_duplicate_edges="ignore")]
+    got = quantile_bins_many(df, specs, 5, ["id"], ["grp"]).toPandas().set_index("id").sort_index()
+    pdf = pd.DataFrame(rows, columns=["id", "grp", "x", "y", "f"]).set_index("id")
+    for g, part in pdf.groupby("grp"):
+        for col, out, method, desc in (("x", "bx", "min", True), ("y", "by", "min", False), ("f", "bf", "first", False)):
+            present = part[col].notna()
+            n = int(present.sum())
+            ordered = part[present].sort_values([col], kind="stable") if method == "first" else part[present]
+            rank = ordered[col].rank(method=method)
+            expected = rank.map(lambda r: 1 if n == 1 else max(1, math.ceil(Fraction(5 * (int(r) - 1), n - 1))))
+            if desc:
+                expected = 6 - expected
+            assert list(got.loc[expected.index, out].astype(int)) == list(expected.astype(int)), (g, col)
+            assert got.loc[part.index[~present], out].isna().all()
+    assert len(got) == len(rows)
