@@ -5,8 +5,10 @@ To find the value at a 0-based position t of a column (per group):
 1. One aggregate computes, per group, the row count, the minimum, the
    maximum and a quantile sketch on a fixed grid (``percentile_approx``).
 2. The sketch brackets each wanted position between two grid values.  A
-   second aggregate counts the rows below each bracket and the rows of each
-   distinct value inside it.  A bracket spans a few grid steps, so it holds
+   second aggregate counts every row once: in the bucket between two sorted
+   bracket boundaries of its group, keeping its value only when it lies in a
+   bracket.  Bucket totals give the rows below each bracket, and the values
+   inside give its histogram.  A bracket spans a few grid steps, so it holds
    a bounded share of the rows; when its histogram is still too large to
    bring to the driver, the same two steps run again on the rows inside the
    bracket only.  A bracket the sketch got wrong is widened to the whole
@@ -91,30 +93,60 @@ def select_positions(long: DataFrame, value_col: str, group_cols: Sequence[str],
         if not todo:
             break
         rows = _brackets(stats, todo, wide)
-        brackets = spark.createDataFrame(rows, ", ".join(key_schema + ["_t int", "_a double", "_b double"]))
-        side = F.broadcast(brackets) if len(rows) <= BROADCAST_LIMIT else brackets
-        joined = data.join(side, keys).filter(F.col("_v") <= F.col("_b"))
-        hist = (joined.groupBy(*keys, "_t", F.when(F.col("_v") >= F.col("_a"), F.col("_v")).alias("_x"))
+        # One row per group: the sorted bracket boundaries and the brackets.  Each data row
+        # is counted once, in the bucket between two boundaries, and keeps its value only
+        # when it lies inside some bracket; rows below boundary m are buckets 0..m.
+        per_group: dict[Key, list[tuple[int, float, float]]] = {}
+        for r in rows:
+            per_group.setdefault(tuple(r[:-3]), []).append((r[-3], r[-2], r[-1]))
+        bounds_of = {k: sorted({a for _, a, _ in items} | {b for _, _, b in items}) for k, items in per_group.items()}
+        side_rows = [(*k, bounds_of[k], [a for _, a, _ in items], [b for _, _, b in items])
+                     for k, items in per_group.items()]
+        side_schema = ", ".join(key_schema + ["_bounds array<double>", "_as array<double>", "_bs array<double>"])
+        side = spark.createDataFrame(side_rows, side_schema)
+        side = F.broadcast(side) if len(side_rows) <= BROADCAST_LIMIT else side
+        v = F.col("_v")
+        inside = F.exists(F.zip_with("_as", "_bs", lambda a, b: (v >= a) & (v <= b)), lambda x: x)
+        bucket = F.size(F.filter("_bounds", lambda x: x <= v))
+        hist = (data.join(side, keys)
+                .groupBy(*keys, bucket.alias("_bk"), F.when(inside, v).alias("_x"))
                 .agg(F.count(F.lit(1)).alias("_c")))
-        # One job brings the histogram when it is small enough; otherwise only its size is known.
+        # One job brings the histogram when it is small enough; otherwise only bucket totals.
         collected = hist.limit(COLLECT_LIMIT + 1).collect()
         small = len(collected) <= COLLECT_LIMIT or depth >= MAX_DEPTH
         if small and len(collected) > COLLECT_LIMIT:
             collected = hist.collect()
         if small:
-            below = {(tuple(r[k] for k in keys), r["_t"]): r["_c"] for r in collected if r["_x"] is None}
-            per_target: dict = {}
+            bucket_rows = [(tuple(r[k] for k in keys), r["_bk"], r["_c"]) for r in collected]
+        else:
+            totals = hist.groupBy(*keys, "_bk").agg(F.sum("_c").alias("_c")).collect()
+            bucket_rows = [(tuple(r[k] for k in keys), r["_bk"], r["_c"]) for r in totals]
+        in_bucket: dict[Key, dict[int, int]] = {}
+        for k, bk, c in bucket_rows:
+            in_bucket.setdefault(k, {})
+            in_bucket[k][bk] = in_bucket[k].get(bk, 0) + c
+
+        def rows_below(k: Key, a: float) -> int:
+            m = bounds_of[k].index(a)
+            return sum(c for bk, c in in_bucket.get(k, {}).items() if bk <= m)
+
+        if small:
+            values: dict[Key, list[tuple[float, int]]] = {}
             for r in collected:
                 if r["_x"] is not None:
-                    per_target.setdefault((tuple(r[k] for k in keys), r["_t"]), []).append((r["_x"], r["_c"]))
-            for k, ts in todo.items():
-                for t in ts:
-                    base = below.get((k, t), 0)
+                    values.setdefault(tuple(r[k] for k in keys), []).append((r["_x"], r["_c"]))
+            for k in values:
+                values[k].sort()
+            for k, items in per_group.items():
+                for t, a, b in items:
+                    base = rows_below(k, a)
                     run = base
                     found = None
-                    for v, c in sorted(per_target.get((k, t), [])):
+                    for x, c in values.get(k, []):
+                        if x < a or x > b:
+                            continue
                         if run + c > t and run <= t:
-                            found = (v, run)
+                            found = (x, run)
                             break
                         run += c
                     if found is None or base > t:
@@ -122,16 +154,19 @@ def select_positions(long: DataFrame, value_col: str, group_cols: Sequence[str],
                     else:
                         result[(k, t)] = found
         else:
-            # Too many distinct values inside the brackets: select again within them.
-            below = {(tuple(r[k] for k in keys), r["_t"]): r["_c"]
-                     for r in hist.filter(F.col("_x").isNull()).collect()}
-            sub = (joined.filter(F.col("_v") >= F.col("_a"))
-                   .select(*keys, "_t", F.col("_v").alias(value_col)))
-            sub_positions = {(*k, t): [t - below.get((k, t), 0)] for k, ts in todo.items() for t in ts}
-            _, found = select_positions(sub, value_col, keys + ["_t"], sub_positions, depth + 1)
-            for (sk, st), (v, less) in found.items():
+            # Too many distinct values inside the brackets: select again within each bracket.
+            below = {(k, t): rows_below(k, a) for k, items in per_group.items() for t, a, _ in items}
+            targets = spark.createDataFrame(rows, ", ".join(key_schema + ["_t int", "_a double", "_b double"]))
+            targets = F.broadcast(targets) if len(rows) <= BROADCAST_LIMIT else targets
+            # Each depth names its target column apart, so the keys of deeper levels stay distinct.
+            target_col = f"_target{depth}"
+            sub = (data.join(targets, keys).filter((v >= F.col("_a")) & (v <= F.col("_b")))
+                   .select(*keys, F.col("_t").alias(target_col), v.alias(value_col)))
+            sub_positions = {(*k, t): [t - below[(k, t)]] for k, ts in todo.items() for t in ts}
+            _, found = select_positions(sub, value_col, keys + [target_col], sub_positions, depth + 1)
+            for (sk, st), (x, less) in found.items():
                 k, t = sk[:-1], sk[-1]
-                result[(k, t)] = (v, less + below.get((k, t), 0))
+                result[(k, t)] = (x, less + below[(k, t)])
             for k, ts in todo.items():
                 for t in ts:
                     if (k, t) not in result:

@@ -183,3 +183,31 @@ def test_many_bins_per_group_match_rank_rules(spark):
             assert list(got.loc[expected.index, out].astype(int)) == list(expected.astype(int)), (g, col)
             assert got.loc[part.index[~present], out].isna().all()
     assert len(got) == len(rows)
+
+
+@pytest.mark.parametrize("limit,grid", [(5, 1000), (3, 4)])
+def test_selection_recurses_on_large_brackets(spark, monkeypatch, limit, grid):
+    # A tiny histogram limit forces selection inside the brackets; a coarse grid makes brackets wide.
+    from basketlens.operators import selection
+    monkeypatch.setattr(selection, "COLLECT_LIMIT", limit)
+    monkeypatch.setattr(selection, "GRID", grid)
+    rng = np.random.default_rng(3)
+    values = [7.0] * 100 + list(rng.normal(size=150)) + [None, float("nan")]
+    groups = ["a"] * 120 + ["b"] * 132
+    df = _frame(spark, values, groups)
+    counts, found = selection.select_positions(df, "value", ["grp"], lambda n: [0, n // 3, n // 2, n - 1])
+    for g in ("a", "b"):
+        present = np.sort(np.array([v for v, gg in zip(values, groups)
+                                    if gg == g and v is not None and not np.isnan(v)]))
+        assert counts[(g,)] == len(present)
+        for t in (0, len(present) // 3, len(present) // 2, len(present) - 1):
+            v, less = found[((g,), t)]
+            assert v == present[t]
+            assert less == int(np.sum(present < present[t]))
+    everything = np.array([v for v in values if v is not None and not np.isnan(v)])
+    probs = (0.0, 0.25, 0.5, 0.9, 1.0)
+    got = exact_quantiles(df, ["value", "id"], probs, [f"p{i}" for i in range(len(probs))]).collect()
+    by_column = {r["column_name"]: r for r in got}
+    for i, p in enumerate(probs):
+        assert by_column["value"][f"p{i}"] == pytest.approx(float(np.quantile(everything, p)), rel=1e-12)
+        assert by_column["id"][f"p{i}"] == pytest.approx(float(np.quantile(np.arange(1, 253), p)), rel=1e-12)
