@@ -160,9 +160,15 @@ class SubstringDedup:
         possible = self._possible(distinct)
         repeated = np.zeros((len(distinct), self.margin + 1), dtype=bool)
         anchor = distinct[:, :GRAM].copy().view(f"V{GRAM}").ravel()
-        cuts = np.r_[0, np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, len(anchor)]
-        for a in np.flatnonzero(np.diff(cuts) > 1).tolist():
-            self._sort_contexts(distinct, first, repeated, cuts[a], cuts[a + 1])
+        anchor = np.cumsum(np.r_[0, anchor[1:] != anchor[:-1]])
+        # How far each side agrees with another context at most bounds the strings that can repeat.
+        left = self._agreement(anchor, distinct[:, GRAM:GRAM + self.margin][:, ::-1])
+        right = self._agreement(anchor, distinct[:, GRAM + self.margin:-2])
+        chosen = np.flatnonzero(left + right >= self.margin)
+        cuts = np.r_[0, np.flatnonzero(np.diff(anchor[chosen])) + 1, len(chosen)]
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            if b - a > 1:
+                self._sort_contexts(distinct, first, possible, repeated, chosen[a:b].tolist(), left, right)
         # A later copy of a whole context repeats every string in it.
         marks = np.where((places[:, 0] > first[of])[:, None], possible[of], repeated[of])
         hit = marks.any(1)
@@ -179,42 +185,51 @@ class SubstringDedup:
         offset = np.arange(self.margin + 1)
         return (offset >= self.margin - contexts[:, -2:-1]) & (offset <= contexts[:, -1:])
 
-    def _sort_contexts(self, contexts: np.ndarray, first: np.ndarray, repeated: np.ndarray, a: int, b: int) -> None:
-        """Compare the contexts a to b, which share their anchor and differ beside it."""
-        side, half = self.margin, self.margin // 2
-        rows = contexts[a:b]
-        # A string has half of the margin on one side at least; that half must occur again.
-        near = [rows[:, GRAM + side - half:GRAM + side], rows[:, GRAM + side:GRAM + side + half]]
-        twice = np.zeros(len(rows), dtype=bool)
-        for part in near:
-            _, of, counts = np.unique(np.ascontiguousarray(part).view(f"V{half}").ravel(), return_inverse=True,
-                                      return_counts=True)
-            twice |= counts[of.ravel()] > 1
-        chosen = np.flatnonzero(twice)
-        if len(chosen) < 2 or first[a + chosen].min() == first[a + chosen].max():
+    def _agreement(self, anchor: np.ndarray, side: np.ndarray) -> np.ndarray:
+        """The longest common prefix of each row's ``side`` with any other row of the same anchor."""
+        rows = np.hstack([anchor.astype(">u4")[:, None].view(np.uint8), side])
+        order = np.argsort(rows.view(f"V{rows.shape[1]}").ravel(), kind="stable")
+        equal = rows[order[1:]] == rows[order[:-1]]
+        common = np.where(equal[:, :4].all(1), np.logical_and.accumulate(equal[:, 4:], axis=1).sum(1), 0)
+        longest = np.empty(len(rows), dtype=np.int64)
+        longest[order] = np.maximum(np.r_[common, 0], np.r_[0, common])
+        return longest
+
+    def _sort_contexts(self, contexts: np.ndarray, first: np.ndarray, possible: np.ndarray, repeated: np.ndarray,
+                       rows: list[int], left: np.ndarray, right: np.ndarray) -> None:
+        """Compare contexts that share their anchor and differ beside it.
+
+        The common anchor counts as one symbol, 255, which UTF-8 never holds;
+        a string then has ``margin`` + 1 symbols.
+        """
+        ids = first[rows].tolist()
+        if min(ids) == max(ids):
             return
-        rows = rows[chosen]
-        # The common anchor counts as one symbol, 255, which UTF-8 never holds; a string has margin + 1 symbols.
-        text = np.hstack([rows[:, GRAM:GRAM + side], np.full((len(rows), 1), 255, np.uint8),
-                          rows[:, GRAM + side:GRAM + 2 * side]]).tobytes()
-        width, valid = 2 * side + 1, self._possible(rows)
+        side, middle = self.margin, GRAM + self.margin
+        text, strings = bytearray(), {}
+        for k, row in enumerate(rows):
+            context, before, after = contexts[row].tobytes(), int(left[row]), int(right[row])
+            inside = possible[row].tolist()
+            for offset in range(side - before, after + 1):
+                if inside[offset]:
+                    strings[len(text) + offset - side + before] = (k, offset)
+            text += context[middle - before:middle] + b"\xff" + context[middle:middle + after]
         group: list[tuple[int, int]] = []
         last = None
 
         def close() -> None:
-            lowest = min(first[a + chosen[row]] for row, _ in group)
-            for row, offset in group:
-                repeated[a + chosen[row], offset] = first[a + chosen[row]] > lowest
+            lowest = min(ids[k] for k, _ in group)
+            for k, offset in group:
+                repeated[rows[k], offset] = ids[k] > lowest
 
         for at in suffix_array(text):
-            row, offset = divmod(at, width)
-            if offset <= side and valid[row, offset]:
+            if at in strings:
                 string = text[at:at + side + 1]
                 if string != last:
                     if len(group) > 1:
                         close()
                     group, last = [], string
-                group.append((row, offset))
+                group.append(strings[at])
         if len(group) > 1:
             close()
 
