@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import (licenses, line_dedup, neighbours, packing, quality_rules, sharding, simhash,
-                            substring_dedup, weak_quality)
+from basketlens.llm import (licenses, line_dedup, neighbours, packing, piece_coding, quality_rules, sharding,
+                            simhash, substring_dedup, weak_quality)
 from basketlens.llm.common import read_table, stored
 
 
@@ -43,6 +43,12 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "_row.doc_id", *quality_rules.MEASURES, "base_failed", "kept")
 
 
+def coded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return piece_coding.encode_documents(read_table(spark, tables_dir, "documents"),
+                                         tokenizer_file("piece_bpe_32k.model"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token pieces and their place in sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
