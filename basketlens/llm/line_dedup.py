@@ -27,6 +27,8 @@ def _named(suffixes: DataFrame, label: Column) -> DataFrame:
     labelled = suffixes.select("at", label.alias("label"))
     names = (labelled.groupBy("label").agg(F.min("at").alias("name"), F.max("at").alias("_last"))
              .where(F.col("name") != F.col("_last")).drop("_last"))
+    # Stored on its own, so that Spark can split the rows of a very common label in the join.
+    names = stored(names, "line-names")
     return labelled.join(names, "label").select("at", "name")
 
 
