@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -21,12 +22,15 @@ from xxhash import xxh32_intdigest
 UPPER = bytes(range(65, 91))
 LETTERS = UPPER + bytes(range(97, 123))
 SYMBOLS = b"#*$%&|<>"
+BEYOND_ASCII = bytes(range(128, 256))
+BLANKS = b" \t\n\r\x0b\x0c"
 GOOD, BAD, SILENT = 0, 1, 2
-LABELLERS = 5
+LABELLERS = 7
 
 
 def votes(text: str) -> list[int]:
-    """Votes on symbols, repeated words, capitals, exclamation marks and sentence length."""
+    """Votes on symbols, repeated words, capitals, exclamation marks, sentence length, words said
+    twice in a row and share of letters."""
     data, words = text.encode(), text.split()
     n = len(words)
     if not n:
@@ -40,6 +44,8 @@ def votes(text: str) -> list[int]:
         SILENT if letters < 20 else int(count(UPPER) > 0.5 * letters),
         int(data.count(b"!") > 0.2 * n),
         SILENT if n < 40 else int(n > 60 * max(stops, 1)),
+        SILENT if n < 20 else int(sum(map(eq, words, words[1:])) > 0.15 * n),
+        SILENT if n < 5 else int(letters + count(BEYOND_ASCII) < 0.92 * (len(data) - count(BLANKS))),
     ]
 
 
@@ -57,16 +63,18 @@ def good_probability(patterns: np.ndarray, counts: np.ndarray, steps: int = 200)
     """For every vote pattern the probability of a good text, by expectation maximisation.
 
     Each labeller has its own vote rates for good and for bad texts.  It starts
-    from the share of bad votes, so that 'good' keeps its meaning.
+    from the share of bad votes, so that 'good' keeps its meaning.  A silent
+    labeller says nothing about a text.
     """
     cast = patterns[:, None] // 3 ** np.arange(LABELLERS) % 3
     bad, good = (cast == BAD).sum(1), (cast == GOOD).sum(1)
     posterior = (good + 1) / (good + 4.0 * bad + 2)
-    seen = np.stack([cast == v for v in (GOOD, BAD, SILENT)], axis=2).astype(float)
+    seen = np.stack([cast == v for v in (GOOD, BAD)], axis=2).astype(float)
     for _ in range(steps):
         log_odds = []
         for weight in (counts * posterior, counts * (1 - posterior)):
-            rates = (np.einsum("p,plv->lv", weight, seen) + 0.5) / (weight.sum() + 1.5)
+            cast_votes = np.einsum("p,plv->lv", weight, seen) + 0.5
+            rates = cast_votes / cast_votes.sum(1, keepdims=True)
             log_odds.append(np.log(weight.sum() + 1) + np.einsum("plv,lv->p", seen, np.log(rates)))
         posterior = 1 / (1 + np.exp(np.clip(log_odds[1] - log_odds[0], -500, 500)))
     return posterior
@@ -105,7 +113,6 @@ class LinearScorer:
     def scores(self, texts: pd.Series) -> np.ndarray:
         """Probability of a good text; the mean weight of its words decides."""
         slots = WordSlots(len(self.weights))
-        weight = {}
         out = np.empty(len(texts))
         for i, text in enumerate(texts):
             at, share = features(text or "", slots)
