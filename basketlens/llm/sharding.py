@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.common import stored
 
 # Rows that one bucket holds on average.
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def _numbered(rows: DataFrame, group: list[str], bucket: Column, order: list[str], name: str) -> DataFrame:
