@@ -44,12 +44,16 @@ class PieceCoder:
                 self.bytes_of[i] = piece.replace(BLANK, " ").encode()
         self.piece = {i: piece for piece, (_, i) in self.score.items()}
         # A piece that the merges never reach is never used.
+        self.halves: dict[str, list[str]] = {}
         used = sorted((piece.encode(), i) for piece, (_, i) in self.score.items() if self.merge(piece) == [piece])
         self.length = max(len(p) for p, _ in used)
         self.pieces = np.array([p for p, _ in used], dtype=f"S{self.length + 1}")
         self.after = np.array([p + b"\xff" for p, _ in used], dtype=f"S{self.length + 1}")
         self.ids = np.array([i for _, i in used])
         self.sizes = np.array([len(p) for p, _ in used])
+        names = [p.decode() for p, _ in used]
+        self.ends = {p: self.edge_parts(p, 1) for p in names}
+        self.starts = {p: self.edge_parts(p, 0) for p in names}
         self.apart: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
@@ -60,13 +64,25 @@ class PieceCoder:
             best = min((self.score.get(a + b, (float("inf"),))[0], k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
             if best[0] == float("inf"):
                 break
-            parts[best[1]:best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
+            pair = parts[best[1]:best[1] + 2]
+            merged = "".join(pair)
+            self.halves[merged] = pair
+            parts[best[1]:best[1] + 2] = [merged]
         return parts
 
+    def edge_parts(self, piece: str, side: int) -> list[str]:
+        """The piece and all parts that held its last (0: first) character while it was merged."""
+        found = [piece]
+        while found[-1] in self.halves:
+            found.append(self.halves[found[-1]][side])
+        return found
+
     def stay_apart(self, pair: int) -> bool:
         """Whether two pieces side by side are encoded as these two."""
         first, second = (self.piece[i] for i in divmod(pair, len(self.bytes_of)))
-        apart = self.apart[pair] = self.merge(first + second) == [first, second]
+        # Only a piece made of parts that meet at the border could join the two.
+        meeting = any(a + b in self.score for a in self.ends[first] for b in self.starts[second])
+        apart = self.apart[pair] = not meeting or self.merge(first + second) == [first, second]
         return apart
 
     def edges(self, text: bytes) -> tuple[list[int], list[int], list[int]]:

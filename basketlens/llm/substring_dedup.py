@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import compress, decompress
 
 from basketlens.llm.common import packed
 from basketlens.llm.suffix_array import suffix_array
@@ -143,15 +144,16 @@ class SubstringDedup:
         keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         contexts, places = np.concatenate(contexts)[order], np.concatenate(places)[order]
-        rows = [(key[0].as_py(), b, contexts[s].tobytes(), places[s].astype("<i8").tobytes())
+        rows = [(key[0].as_py(), b, compress(contexts[s].tobytes()), compress(places[s].T.astype("<i8").tobytes()))
                 for b, s in _by_bucket(keys[order])]
         return _table(rows, "part", "bucket", "contexts", "places")
 
     def mark_repeats(self, key: tuple, table: pa.Table) -> pa.Table:
         """For every context the strings, by offset, that start in an earlier document."""
         size = GRAM + 2 * self.margin + 2
-        raw = np.frombuffer(b"".join(table["contexts"].to_pylist()), np.uint8).reshape(-1, size)
-        places = np.frombuffer(b"".join(table["places"].to_pylist()), "<i8").reshape(-1, 3)
+        raw = np.frombuffer(b"".join(map(decompress, table["contexts"].to_pylist())), np.uint8).reshape(-1, size)
+        sent = [np.frombuffer(decompress(x), "<i8").reshape(3, -1) for x in table["places"].to_pylist()]
+        places = np.concatenate(sent, axis=1).T
         distinct, of = np.unique(raw.view(f"V{size}").ravel(), return_inverse=True)
         of = of.ravel()
         first = np.full(len(distinct), np.iinfo(np.int64).max)
@@ -172,12 +174,12 @@ class SubstringDedup:
         # A later copy of a whole context repeats every string in it.
         marks = np.where((places[:, 0] > first[of])[:, None], possible[of], repeated[of])
         hit = marks.any(1)
-        ends = np.cumsum([len(x) // 24 for x in table["places"].to_pylist()]).tolist()
+        ends = np.cumsum([x.shape[1] for x in sent]).tolist()
         rows = []
         for part, start, end in zip(table["part"].to_pylist(), [0, *ends], ends):
             mine = start + np.flatnonzero(hit[start:end])
             if len(mine):
-                rows.append((part, places[mine, 1:].tobytes(), np.packbits(marks[mine], axis=1).tobytes()))
+                rows.append((part, np.ascontiguousarray(places[mine, 1:]).tobytes(), np.packbits(marks[mine], axis=1).tobytes()))
         return _table(rows, "part", "places", "marks")
 
     def _possible(self, contexts: np.ndarray) -> np.ndarray:
