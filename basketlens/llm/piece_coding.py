@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
+BEGIN, UNKNOWN = -1, -2
 UNITS = re.compile(" +[^ ]*")
 CHUNK_BYTES = 1 << 19
 CACHED_WORDS = 1_000_000
@@ -42,7 +43,6 @@ class PieceCoder:
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 self.score[piece] = (-model.get_score(i), i)
                 self.bytes_of[i] = piece.replace(BLANK, " ").encode()
-        self.piece = {i: piece for piece, (_, i) in self.score.items()}
         # A piece that the merges never reach is never used.
         self.halves: dict[str, list[str]] = {}
         used = sorted((piece.encode(), i) for piece, (_, i) in self.score.items() if self.merge(piece) == [piece])
@@ -51,9 +51,8 @@ class PieceCoder:
         self.after = np.array([p + b"\xff" for p, _ in used], dtype=f"S{self.length + 1}")
         self.ids = np.array([i for _, i in used])
         self.sizes = np.array([len(p) for p, _ in used])
-        names = [p.decode() for p, _ in used]
-        self.ends = {p: self.edge_parts(p, 1) for p in names}
-        self.starts = {p: self.edge_parts(p, 0) for p in names}
+        self.ends = {i: self.edge_parts(p.decode(), 1) for p, i in used}
+        self.starts = {i: self.edge_parts(p.decode(), 0) for p, i in used}
         self.apart: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
@@ -70,23 +69,38 @@ class PieceCoder:
             parts[best[1]:best[1] + 2] = [merged]
         return parts
 
-    def edge_parts(self, piece: str, side: int) -> list[str]:
-        """The piece and all parts that held its last (0: first) character while it was merged."""
-        found = [piece]
-        while found[-1] in self.halves:
-            found.append(self.halves[found[-1]][side])
+    def edge_parts(self, piece: str, side: int) -> list[tuple[str, float]]:
+        """The parts that held the piece's last (0: first) character while it was merged.
+
+        Each comes with the rank of the merge that ended it; nothing ends the piece itself.
+        """
+        found = [(piece, float("inf"))]
+        while found[-1][0] in self.halves:
+            part = found[-1][0]
+            found.append((self.halves[part][side], self.score[part][0]))
         return found
 
     def stay_apart(self, pair: int) -> bool:
-        """Whether two pieces side by side are encoded as these two."""
-        first, second = (self.piece[i] for i in divmod(pair, len(self.bytes_of)))
-        # Only a piece made of parts that meet at the border could join the two.
-        meeting = any(a + b in self.score for a in self.ends[first] for b in self.starts[second])
-        apart = self.apart[pair] = not meeting or self.merge(first + second) == [first, second]
+        """Whether two pieces side by side are encoded as these two.
+
+        They are not if parts that meet at the border make a piece that ranks
+        before the merges which end the parts; of equal ranks the left goes first.
+        """
+        first, second = divmod(pair, len(self.bytes_of))
+        apart = True
+        for left, left_end in self.ends[first]:
+            for right, right_end in self.starts[second]:
+                joined = self.score.get(left + right)
+                if joined is not None and joined[0] < left_end and joined[0] <= right_end:
+                    apart = False
+        self.apart[pair] = apart
         return apart
 
     def edges(self, text: bytes) -> tuple[list[int], list[int], list[int]]:
-        """Start, end and piece of all occurrences of all pieces, by end position."""
+        """Start, end and piece of all occurrences of all pieces, by end position.
+
+        Characters without a piece are edges of their own, with the piece ``UNKNOWN``.
+        """
         padded = np.frombuffer(text + bytes(self.length), np.uint8)
         follows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, self.length)[:len(text)])
         follows = follows.view(f"S{self.length}").ravel()
@@ -97,30 +111,28 @@ class PieceCoder:
         which = np.repeat(np.arange(len(counts)), counts)
         within = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
         starts = suffixes[low[which] + within]
-        ends = starts + self.sizes[which]
+        odd = [m.span() for c in set(text.decode()) - self.score.keys() - {"\0"}
+               for m in re.finditer(re.escape(c.encode()), text)]
+        odd = np.array(odd, dtype=np.int64).reshape(-1, 2)
+        starts, ends = np.r_[starts, odd[:, 0]], np.r_[starts + self.sizes[which], odd[:, 1]]
+        ids = np.r_[self.ids[which], np.full(len(odd), UNKNOWN)]
         order = np.argsort(ends, kind="stable")
-        return starts[order].tolist(), ends[order].tolist(), self.ids[which[order]].tolist()
+        return starts[order].tolist(), ends[order].tolist(), ids[order].tolist()
 
     def learn(self, words: list[str]) -> None:
         """Encode new words together and remember them."""
         data = [w.replace(" ", BLANK).encode() for w in words]
         text = b"\0".join(data)
-        begin, unknown, size = -1, -2, len(self.bytes_of)
+        size = len(self.bytes_of)
         last: list[int | None] = [None] * (len(text) + 1)
         back = [0] * (len(text) + 1)
         at, first = 0, []
         for word in data:
-            last[at] = begin
+            last[at] = BEGIN
             first.append(at)
             at += len(word) + 1
         starts, ends, ids = self.edges(text)
         apart, stay_apart = self.apart, self.stay_apart
-        # Characters without a piece become edges of their own.
-        odd = sorted((m.start(), m.end()) for c in set(text.decode()) - self.score.keys() - {"\0"}
-                     for m in re.finditer(re.escape(c.encode()), text))
-        if odd:
-            merged = sorted(zip(ends + [e for _, e in odd], starts + [s for s, _ in odd], ids + [unknown] * len(odd)))
-            ends, starts, ids = map(list, zip(*merged))
         for start, end, piece in zip(starts, ends, ids):
             before = last[start]
             if before is None or last[end] is not None:
