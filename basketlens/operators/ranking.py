@@ -1,16 +1,7 @@
-"""Exact global ranks and quantiles without funnelling rows into one task.
+"""Exact quantile bins and interpolated quantiles.
 
-``Window.orderBy`` without a partition moves every row into a single task.
-``exact_positions`` instead range-partitions on (group, value, tie-break),
-counts each range, turns the counts into offsets on a table with one row per
-(range, group), and ranks locally inside each range.  The range boundaries
-include the tie-break, so a single hot value is spread over many ranges.
-The result is exact; the sampled boundaries only affect balance.
-
-Quantile bins (``quantile_bins``) and exact interpolated quantiles
-(``exact_quantiles``) need only a few order statistics per group, so they use
-the exact distributed selection of ``basketlens.operators.selection``
-instead of ranking every row.
+Both need only a few order statistics per group, which
+``basketlens.operators.selection`` finds; no row is ranked on its own.
 """
 
 from __future__ import annotations
@@ -19,107 +10,16 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators.selection import edge_positions, interpolated, select_positions
-from basketlens.session import shuffle_partitions
-
-# Largest (range, group) statistics table that is broadcast to the ranges.
-STATS_BROADCAST_ROWS = 200_000
 
 
 class DuplicateEdges(ValueError):
     """Two quantile edges coincide, so the bins are not well defined."""
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= STATS_BROADCAST_ROWS else df
-
-
-def exact_positions(df: DataFrame, order_col: str, group_cols: Sequence[str] = (),
-                    tie_cols: Sequence[str] = (), weight_col: str | None = None,
-                    num_ranges: int | None = None,
-                    pos_col: str = "_pos", rank_col: str = "_rank", n_col: str = "_n",
-                    cached: list | None = None) -> DataFrame:
-    """Add global positions of each row within its group, ordered by ``order_col``.
-
-    - ``pos_col``: running total of the weight (1 per row by default) up to and
-      including this row in (order, tie) order; with unit weights and unique
-      ties this is ``row_number()``.
-    - ``rank_col``: 1 + weight of the group's rows with a smaller order value,
-      i.e. ``rank()`` with ties sharing the lowest rank.
-    - ``n_col``: total weight of the group's rows with a non-null order value.
-
-    Rows with a null order value are kept with null position and rank.  With
-    a weight column, order values must be distinct within a group
-    (pre-aggregated counts).  Frames persisted on the way are appended to
-    ``cached`` so the caller can release them once the result is materialised.
-    """
-    spark = df.sparkSession
-    group_cols = list(group_cols)
-    tie_cols = list(tie_cols)
-    parts = num_ranges or shuffle_partitions(spark)
-    value = F.col(order_col)
-    w = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
-    base = df.withColumn("_w", F.when(value.isNull(), F.lit(0).cast("bigint")).otherwise(w))
-
-    ranged = (base.repartitionByRange(parts, *group_cols, order_col, *tie_cols)
-              .withColumn("_range", F.spark_partition_id())
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    if cached is not None:
-        cached.append(ranged)
-
-    keys = ["_range"] + group_cols
-    # Null values weigh 0 but still give their range a statistics row.
-    per_value = ranged.groupBy(*keys, order_col).agg(F.sum("_w").alias("_c"))
-    stats = per_value.groupBy(*keys).agg(
-        F.sum("_c").alias("_cnt"),
-        F.min(order_col).alias("_minv"),
-        F.max(order_col).alias("_maxv"),
-        F.max_by("_c", order_col).alias("_cmax"),
-    )
-    by_group = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
-    stats = (stats
-             .withColumn("_offset", F.coalesce(
-                 F.sum("_cnt").over(by_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-                 F.lit(0)))
-             .withColumn("_total", F.sum("_cnt").over(by_group)))
-    # First position of each value that starts or ends a range: a value that
-    # spans ranges takes its rank from its first occurrence.
-    firsts = (stats.select(*group_cols, F.col("_maxv").alias("_v"),
-                           (F.col("_offset") + F.col("_cnt") - F.col("_cmax") + 1).alias("_first"))
-              .unionByName(stats.select(*group_cols, F.col("_minv").alias("_v"),
-                                        (F.col("_offset") + 1).alias("_first")))
-              .groupBy(*group_cols, "_v").agg(F.min("_first").alias("_minv_first")))
-    stats = (stats.join(firsts.withColumnRenamed("_v", "_minv"), group_cols + ["_minv"], "left")
-             .select(*keys, "_offset", "_total", "_minv", "_minv_first"))
-    if group_cols:
-        stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
-        if cached is not None:
-            cached.append(stats)
-        stats_rows = stats.count()
-    else:
-        stats_rows = parts  # at most one row per range
-
-    local = Window.partitionBy(*keys).orderBy(order_col, *tie_cols)
-    running = F.sum("_w").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    if weight_col:
-        local_rank = running - F.col("_w") + 1
-    else:
-        nulls_first = F.sum(F.when(value.isNull(), 1).otherwise(0)).over(Window.partitionBy(*keys))
-        local_rank = F.rank().over(Window.partitionBy(*keys).orderBy(order_col)) - nulls_first
-    ranked = (ranged.withColumn("_lpos", running).withColumn("_lrank", local_rank)
-              .join(_maybe_broadcast(stats, stats_rows), keys, "left"))
-    return (ranked
-            .withColumn(pos_col, F.when(value.isNotNull(), F.col("_offset") + F.col("_lpos")).cast("bigint"))
-            .withColumn(rank_col, F.when(value == F.col("_minv"), F.col("_minv_first"))
-                        .when(value.isNotNull(), F.col("_offset") + F.col("_lrank")).cast("bigint"))
-            .withColumn(n_col, F.coalesce(F.col("_total"), F.lit(0)).cast("bigint"))
-            .drop("_range", "_w", "_lpos", "_lrank", "_offset", "_total", "_minv", "_minv_first"))
-
-
 @dataclass(frozen=True)
 class BinSpec:
     """One binned column: its source, output, tie rule, duplicate-edge rule and label order."""
@@ -177,7 +77,7 @@ def quantile_bins_many(df: DataFrame, specs: Sequence[BinSpec], k: int, key_cols
         if n == 0:
             continue
         spec = specs[i]
-        at = {t: v for (kk, t), (v, _) in found.items() if kk == key}
+        at = {t: v for t, (v, _) in found[key].items()}
         edges = [interpolated(at, n, j, k) for j in range(k + 1)]
         if n > 1 and len(set(edges)) < len(edges):
             where = f"group {group}" if group else "all rows"
@@ -187,7 +87,7 @@ def quantile_bins_many(df: DataFrame, specs: Sequence[BinSpec], k: int, key_cols
                 dropped.add(group)
         cuts = [(j * (n - 1)) // k for j in range(1, k)]
         cuts_of.setdefault(group, {})[i] = ([float(at[c]) for c in cuts],
-                                            [int(found[(key, c)][1]) for c in cuts], cuts)
+                                            [int(found[key][c][1]) for c in cuts], cuts)
 
     # For by-row specs, the key at each cut's offset among the rows tied at the cut value.
     tie_keys: dict[tuple, dict[int, list[float]]] = {}
@@ -210,13 +110,12 @@ def quantile_bins_many(df: DataFrame, specs: Sequence[BinSpec], k: int, key_cols
         tied_long = df.select(*group_cols, F.col(tie), F.explode(F.array(*[
             F.struct(F.lit(i).alias("_spec"), F.col(specs[i].value_col).cast("double").alias("_v"))
             for i in row_specs])).alias("_s")).select(*group_cols, tie, "_s._spec", "_s._v")
-        tied = (tied_long.join(_maybe_broadcast(tie_table, len(tie_rows)), group_cols + ["_spec"])
+        tied = (tied_long.join(tie_table, group_cols + ["_spec"])
                 .filter(F.col("_v") == F.col("_tv")).select(*group_cols, "_spec", "_j", F.col(tie)))
         _, tie_found = select_positions(tied, tie, group_cols + ["_spec", "_j"], wanted)
-        for (kk, _), (v, _) in tie_found.items():
-            group, i, j = tuple(kk[:-2]), kk[-2], kk[-1]
-            slot = tie_keys.setdefault(group, {}).setdefault(i, [0.0] * (k - 1))
-            slot[j] = float(v)
+        for (*group, i, j), at in tie_found.items():
+            slot = tie_keys.setdefault(tuple(group), {}).setdefault(i, [0.0] * (k - 1))
+            slot[j] = float(next(iter(at.values()))[0])
 
     # Threshold table: one row per group, an array of cut values (and cut keys) per spec.
     ungrouped = not group_cols
@@ -241,7 +140,7 @@ def quantile_bins_many(df: DataFrame, specs: Sequence[BinSpec], k: int, key_cols
     if ungrouped:
         df = df.withColumn("_one", F.lit(0))
     how = "inner" if any(spec.on_duplicate_edges == "drop_group" for spec in specs) and dropped else "left"
-    joined = df.join(_maybe_broadcast(thresholds, len(rows)), join_cols, how)
+    joined = df.join(thresholds, join_cols, how)
     helper = ["_one"] if ungrouped else []
     for i, spec in enumerate(specs):
         value = F.col(spec.value_col).cast("double")
@@ -299,7 +198,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                 continue
             exact = p * (n - 1)
             lo, hi = int(math.floor(exact)), int(math.ceil(exact))
-            v_lo, v_hi = found[((c,), lo)][0], found[((c,), hi)][0]
+            v_lo, v_hi = found[(c,)][lo][0], found[(c,)][hi][0]
             vals.append(v_lo + (v_hi - v_lo) * (exact - lo))
         rows.append((c, *vals))
     schema = ", ".join(["column_name string"] + [f"{n} double" for n in names])

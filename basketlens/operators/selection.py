@@ -1,183 +1,60 @@
-"""Exact order statistics by distributed selection, without sorting the rows.
+"""Exact order statistics: the values at given positions of a column, per group.
 
-To find the value at a 0-based position t of a column (per group):
-
-1. One aggregate computes, per group, the row count, the minimum, the
-   maximum and a quantile sketch on a fixed grid (``percentile_approx``).
-2. The sketch brackets each wanted position between two grid values.  A
-   second aggregate counts every row once: in the bucket between two sorted
-   bracket boundaries of its group, keeping its value only when it lies in a
-   bracket.  Bucket totals give the rows below each bracket, and the values
-   inside give its histogram.  A bracket spans a few grid steps, so it holds
-   a bounded share of the rows; when its histogram is still too large to
-   bring to the driver, the same two steps run again on the rows inside the
-   bracket only.  A bracket the sketch got wrong is widened to the whole
-   range and retried, so the answer is always exact.
-
-Only counts, sketches and bounded histograms reach the driver.  Equal values
-are counted, not listed, so a value shared by a third of all rows is one
-histogram entry.
+Equal values are counted first, so a value shared by a third of all rows is
+one row from then on.  The counts are ranked exactly in parallel ranges, and
+only the rows that cover a wanted position reach the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRID = 1000                 # sketch grid steps per group
-ACCURACY = 20 * GRID        # sketch accuracy; its rank error is far below one grid step
-COLLECT_LIMIT = 200_000     # histogram rows brought to the driver in one round
-BROADCAST_LIMIT = 1_000_000
-MAX_DEPTH = 6
+from basketlens.operators.positions import exact_positions
 
 Key = tuple
 
 
-def _grid_fracs() -> list[float]:
-    return [j / GRID for j in range(GRID + 1)]
-
-
-def _with_key(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if group_cols:
-        return df, list(group_cols)
-    return df.withColumn("_all", F.lit(0)), ["_all"]
-
-
-def _brackets(stats, positions: dict[Key, list[int]], wide: set) -> list[tuple]:
-    out = []
-    for key, row in stats.items():
-        n, lo, hi, sketch = row
-        for t in positions.get(key, []):
-            if (key, t) in wide or n <= 1 or sketch is None:
-                a, b = lo, hi
-            else:
-                j = t / (n - 1) * GRID
-                a = lo if math.floor(j) - 2 <= 0 else sketch[math.floor(j) - 2]
-                b = hi if math.ceil(j) + 2 >= GRID else sketch[math.ceil(j) + 2]
-            out.append((*key, t, float(a), float(b)))
-    return out
-
-
 def select_positions(long: DataFrame, value_col: str, group_cols: Sequence[str],
                      positions: Callable[[int], Sequence[int]] | dict[Key, Sequence[int]],
-                     depth: int = 0) -> tuple[dict[Key, int], dict[tuple[Key, int], tuple[float, int]]]:
-    """Values at 0-based positions of ``value_col`` (ascending, nulls ignored) per group.
+                     weight_col: str | None = None,
+                     ) -> tuple[dict[Key, int], dict[Key, dict[int, tuple[float, int]]]]:
+    """Values at 0-based positions of ``value_col`` (ascending, nulls and NaN ignored) per group.
 
     ``positions`` is a function of the group's row count or a dict of
-    positions per group key.  Returns the row count per group and, per
-    (group key, position), the value there and the number of rows with a
-    strictly smaller value.
+    positions per group key.  With ``weight_col`` a row stands for that many
+    rows.  Returns the row count per group and, per group and position, the
+    value there and the number of rows with a strictly smaller value.
     """
     spark = long.sparkSession
-    data, keys = _with_key(long.filter(F.col(value_col).isNotNull() & ~F.isnan(value_col))
-                           .select(*group_cols, F.col(value_col).cast("double").alias("_v")), group_cols)
-    stats_rows = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
-        F.percentile_approx("_v", _grid_fracs(), ACCURACY).alias("_sk")).collect()
-    stats = {tuple(r[k] for k in keys): (r["_n"], r["_lo"], r["_hi"], r["_sk"]) for r in stats_rows}
-    counts = {k: v[0] for k, v in stats.items()}
-    if callable(positions):
-        wanted = {k: sorted(set(int(p) for p in positions(n))) for k, n in counts.items()}
-    else:
-        wanted = {k: sorted(set(int(p) for p in ps)) for k, ps in positions.items() if k in counts}
-    wanted = {k: [p for p in ps if 0 <= p < counts[k]] for k, ps in wanted.items()}
-    result: dict[tuple[Key, int], tuple[float, int]] = {}
-    wide: set = set()
-    key_schema = [f"`{k}` {data.schema[k].dataType.simpleString()}" for k in keys]
-    for _ in range(3):
-        todo = {k: [t for t in ts if (k, t) not in result] for k, ts in wanted.items()}
-        todo = {k: ts for k, ts in todo.items() if ts}
-        if not todo:
-            break
-        rows = _brackets(stats, todo, wide)
-        # One row per group: the sorted bracket boundaries and the brackets.  Each data row
-        # is counted once, in the bucket between two boundaries, and keeps its value only
-        # when it lies inside some bracket; rows below boundary m are buckets 0..m.
-        per_group: dict[Key, list[tuple[int, float, float]]] = {}
-        for r in rows:
-            per_group.setdefault(tuple(r[:-3]), []).append((r[-3], r[-2], r[-1]))
-        bounds_of = {k: sorted({a for _, a, _ in items} | {b for _, _, b in items}) for k, items in per_group.items()}
-        side_rows = [(*k, bounds_of[k], [a for _, a, _ in items], [b for _, _, b in items])
-                     for k, items in per_group.items()]
-        side_schema = ", ".join(key_schema + ["_bounds array<double>", "_as array<double>", "_bs array<double>"])
-        side = spark.createDataFrame(side_rows, side_schema)
-        side = F.broadcast(side) if len(side_rows) <= BROADCAST_LIMIT else side
-        v = F.col("_v")
-        inside = F.exists(F.zip_with("_as", "_bs", lambda a, b: (v >= a) & (v <= b)), lambda x: x)
-        bucket = F.size(F.filter("_bounds", lambda x: x <= v))
-        hist = (data.join(side, keys)
-                .groupBy(*keys, bucket.alias("_bk"), F.when(inside, v).alias("_x"))
-                .agg(F.count(F.lit(1)).alias("_c")))
-        # One job brings the histogram when it is small enough; otherwise only bucket totals.
-        collected = hist.limit(COLLECT_LIMIT + 1).collect()
-        small = len(collected) <= COLLECT_LIMIT or depth >= MAX_DEPTH
-        if small and len(collected) > COLLECT_LIMIT:
-            collected = hist.collect()
-        if small:
-            bucket_rows = [(tuple(r[k] for k in keys), r["_bk"], r["_c"]) for r in collected]
-        else:
-            totals = hist.groupBy(*keys, "_bk").agg(F.sum("_c").alias("_c")).collect()
-            bucket_rows = [(tuple(r[k] for k in keys), r["_bk"], r["_c"]) for r in totals]
-        in_bucket: dict[Key, dict[int, int]] = {}
-        for k, bk, c in bucket_rows:
-            in_bucket.setdefault(k, {})
-            in_bucket[k][bk] = in_bucket[k].get(bk, 0) + c
-
-        def rows_below(k: Key, a: float) -> int:
-            m = bounds_of[k].index(a)
-            return sum(c for bk, c in in_bucket.get(k, {}).items() if bk <= m)
-
-        if small:
-            values: dict[Key, list[tuple[float, int]]] = {}
-            for r in collected:
-                if r["_x"] is not None:
-                    values.setdefault(tuple(r[k] for k in keys), []).append((r["_x"], r["_c"]))
-            for k in values:
-                values[k].sort()
-            for k, items in per_group.items():
-                for t, a, b in items:
-                    base = rows_below(k, a)
-                    run = base
-                    found = None
-                    for x, c in values.get(k, []):
-                        if x < a or x > b:
-                            continue
-                        if run + c > t and run <= t:
-                            found = (x, run)
-                            break
-                        run += c
-                    if found is None or base > t:
-                        wide.add((k, t))
-                    else:
-                        result[(k, t)] = found
-        else:
-            # Too many distinct values inside the brackets: select again within each bracket.
-            below = {(k, t): rows_below(k, a) for k, items in per_group.items() for t, a, _ in items}
-            targets = spark.createDataFrame(rows, ", ".join(key_schema + ["_t int", "_a double", "_b double"]))
-            targets = F.broadcast(targets) if len(rows) <= BROADCAST_LIMIT else targets
-            # Each depth names its target column apart, so the keys of deeper levels stay distinct.
-            target_col = f"_target{depth}"
-            sub = (data.join(targets, keys).filter((v >= F.col("_a")) & (v <= F.col("_b")))
-                   .select(*keys, F.col("_t").alias(target_col), v.alias(value_col)))
-            sub_positions = {(*k, t): [t - below[(k, t)]] for k, ts in todo.items() for t in ts}
-            _, found = select_positions(sub, value_col, keys + [target_col], sub_positions, depth + 1)
-            for (sk, st), (x, less) in found.items():
-                k, t = sk[:-1], sk[-1]
-                result[(k, t)] = (x, less + below[(k, t)])
-            for k, ts in todo.items():
-                for t in ts:
-                    if (k, t) not in result:
-                        wide.add((k, t))
-    missing = [(k, t) for k, ts in wanted.items() for t in ts if (k, t) not in result]
-    if missing:
-        raise RuntimeError(f"selection did not find positions {missing[:3]}")
+    keys = list(group_cols) or ["_all"]
+    weight = F.sum(F.col(weight_col).cast("bigint")) if weight_col else F.count(F.lit(1))
+    present = long if group_cols else long.withColumn("_all", F.lit(0))
+    counted = (present.filter(F.col(value_col).isNotNull() & ~F.isnan(value_col))
+               .groupBy(*keys, F.col(value_col).cast("double").alias("_v")).agg(weight.alias("_c")).persist())
+    cached = [counted]
+    try:
+        totals = {tuple(r[k] for k in keys): r["_n"]
+                  for r in counted.groupBy(*keys).agg(F.sum("_c").alias("_n")).collect()}
+        wanted = ({k: positions(n) for k, n in totals.items()} if callable(positions)
+                  else {k: ps for k, ps in positions.items() if k in totals})
+        rows = [(*k, sorted({int(p) for p in ps if 0 <= p < totals[k]})) for k, ps in wanted.items()]
+        schema = [f"`{k}` {counted.schema[k].dataType.simpleString()}" for k in keys]
+        targets = spark.createDataFrame(rows, ", ".join(schema + ["_targets array<bigint>"]))
+        ranked = exact_positions(counted, "_v", keys, weight_col="_c", cached=cached).join(targets, keys)
+        less = F.col("_pos") - F.col("_c")
+        covered = F.filter("_targets", lambda t: (t >= less) & (t < F.col("_pos")))
+        found: dict[Key, dict[int, tuple[float, int]]] = {}
+        for r in ranked.select(*keys, "_v", less.alias("_less"), F.explode(covered).alias("_t")).collect():
+            found.setdefault(tuple(r[k] for k in keys), {})[r["_t"]] = (r["_v"], r["_less"])
+    finally:
+        for df in cached:
+            df.unpersist()
     if not group_cols:
-        counts = {(): counts.get((0,), 0)}
-        result = {((), t): v for (k, t), v in result.items()}
-    return counts, result
+        return {(): totals.get((0,), 0)}, {(): found.get((0,), {})}
+    return totals, found
 
 
 def edge_positions(n: int, k: int) -> list[int]:

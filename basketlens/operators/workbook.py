@@ -21,6 +21,7 @@ NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 SERIAL_DAYS = r"^[0-9]+([.][0-9]+)?$"
 SERIAL_EPOCH = "1899-12-30 00:00:00"
+LAST_SERIAL_DAY = 2958466  # the day after 9999-12-31
 REJECT_REASONS = ["short_row", "extra_cells", "missing_field", "bad_quantity", "bad_date", "bad_price",
                   "bad_customer"]
 
@@ -35,15 +36,17 @@ def _number(c: Column) -> Column:
 
 
 def _integral(c: Column) -> Column:
-    v = _number(c)
-    return F.when(v.isNotNull() & (v == F.floor(v)) & (F.abs(v) < 9.0e18), v.cast("bigint"))
+    # Through decimal, as a double keeps only 53 bits of a long id.
+    v = F.when(c.rlike(NUMBER), c.try_cast("decimal(38,10)"))
+    return F.when(v == F.floor(v), F.floor(v).cast("string").try_cast("bigint"))
 
 
 def _timestamp(c: Column) -> Column:
     text = F.when(c.rlike(DATE_TEXT), c.try_cast("timestamp_ntz"))
-    seconds = F.round(c.try_cast("decimal(38,12)") * F.lit(86400), 0).cast("bigint")
-    serial = F.when(c.rlike(SERIAL_DAYS), F.timestamp_add("SECOND", seconds, ts_literal(SERIAL_EPOCH)))
-    return F.coalesce(text, serial)
+    days = F.when(c.rlike(SERIAL_DAYS), c.try_cast("decimal(38,12)"))
+    # Bounded before any arithmetic: longer numbers are no dates.
+    seconds = F.when(days < LAST_SERIAL_DAY, F.round(days.cast("decimal(20,12)") * F.lit(86400), 0).cast("bigint"))
+    return F.coalesce(text, F.when(seconds.isNotNull(), F.timestamp_add("SECOND", seconds, ts_literal(SERIAL_EPOCH))))
 
 
 def parse_sheet_rows(rows: DataFrame) -> DataFrame:

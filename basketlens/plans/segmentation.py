@@ -13,7 +13,8 @@ from basketlens.functions.dates import elapsed_days, ts_literal
 from basketlens.functions.rfm import label_segments, rfm_code
 from basketlens.operators import rfm as R
 from basketlens.operators.cleaning import audience_ids, segment_members
-from basketlens.operators.ranking import exact_positions, quantile_bins
+from basketlens.operators.positions import exact_positions
+from basketlens.operators.ranking import quantile_bins
 from basketlens.operators.segment_rules import apply_rule_set, resolve_codes
 from basketlens.plans.sql_common import (RFM_LINES_SQL, rfm_metrics_sql, rfm_scores_sql,
                                          rfm_segmentation_sql, segment_case_sql)

@@ -9,7 +9,9 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from basketlens.operators.ranking import DuplicateEdges, exact_positions, exact_quantiles, quantile_bins
+from basketlens.operators import selection
+from basketlens.operators.positions import exact_positions
+from basketlens.operators.ranking import DuplicateEdges, exact_quantiles, quantile_bins
 
 
 def _frame(spark, values, groups=None):
@@ -185,12 +187,17 @@ def test_many_bins_per_group_match_rank_rules(spark):
     assert len(got) == len(rows)
 
 
-@pytest.mark.parametrize("limit,grid", [(5, 1000), (3, 4)])
-def test_selection_recurses_on_large_brackets(spark, monkeypatch, limit, grid):
-    # A tiny histogram limit forces selection inside the brackets; a coarse grid makes brackets wide.
-    from basketlens.operators import selection
-    monkeypatch.setattr(selection, "COLLECT_LIMIT", limit)
-    monkeypatch.setattr(selection, "GRID", grid)
+def test_positions_beyond_32_bits(spark):
+    # Each row stands for two billion equal ones, so positions pass 2^31.
+    df = spark.createDataFrame([("a", float(v), 2_000_000_000) for v in (3, 1, 2, 2)], "grp string, v double, w long")
+    wanted = {("a",): [0, 2_000_000_000, 5_999_999_999, 7_999_999_999, 8_000_000_000]}
+    counts, found = selection.select_positions(df, "v", ["grp"], wanted, weight_col="w")
+    assert counts == {("a",): 8_000_000_000}
+    assert found[("a",)] == {0: (1.0, 0), 2_000_000_000: (2.0, 2_000_000_000), 5_999_999_999: (2.0, 2_000_000_000),
+                             7_999_999_999: (3.0, 6_000_000_000)}
+
+
+def test_selected_positions_per_group(spark):
     rng = np.random.default_rng(3)
     values = [7.0] * 100 + list(rng.normal(size=150)) + [None, float("nan")]
     groups = ["a"] * 120 + ["b"] * 132
@@ -201,7 +208,7 @@ def test_selection_recurses_on_large_brackets(spark, monkeypatch, limit, grid):
                                     if gg == g and v is not None and not np.isnan(v)]))
         assert counts[(g,)] == len(present)
         for t in (0, len(present) // 3, len(present) // 2, len(present) - 1):
-            v, less = found[((g,), t)]
+            v, less = found[(g,)][t]
             assert v == present[t]
             assert less == int(np.sum(present < present[t]))
     everything = np.array([v for v in values if v is not None and not np.isnan(v)])

@@ -50,6 +50,19 @@ def test_parse_classifies_and_types(spark):
     assert report["header_ok"] is True
 
 
+def test_numbers_too_large_for_their_type(spark):
+    # Made-up cells: dates without separators, and an id beyond the 53 bits of a double.
+    parsed = W.parse_sheet_rows(_rows(spark, [
+        HEADER,
+        ["1", "A", "d", "1", "20240102100000", "1", "", "F"],
+        ["2", "A", "d", "1", "20240102100000123456", "1", "", "F"],
+        ["3", "A", "d", "1", "2024-01-02 10:00:00", "1", "9007199254740993", "F"],
+        ["4", "A", "d", "1", "2024-01-02 10:00:00", "1", "99999999999999999999", "F"]]))
+    assert [r["customer_id"] for r in W.valid_lines(parsed).collect()] == [9007199254740993]
+    reasons = {r["row_no"]: r["reason"] for r in W.rejected_rows(parsed).collect()}
+    assert reasons == {2: "bad_date", 3: "bad_date", 5: "bad_customer"}
+
+
 def test_rejected_rows_keep_original_cells(spark):
     parsed = W.parse_sheet_rows(_rows(spark, [HEADER, [" 1 ", "A", "d", "x", "2024-01-02 10:00:00", "1", "", "F"]]))
     row = W.rejected_rows(parsed).first()
