@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ GROUP_PIECES = 10_000
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
+@lru_cache(maxsize=1)
 def load_encoding(tokenizer_file: str):
     """A byte-level BPE tokenizer file as a tiktoken encoding, which gives the same ids in a quarter of the time."""
     import json

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 BLANK = "▁"
 BEGIN, UNKNOWN = -1, -2
+BORDER = b"\xc0"  # never part of UTF-8
 UNITS = re.compile(" +[^ ]*")
 CHUNK_BYTES = 1 << 19
 CACHED_WORDS = 1_000_000
@@ -111,7 +113,7 @@ class PieceCoder:
         which = np.repeat(np.arange(len(counts)), counts)
         within = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
         starts = suffixes[low[which] + within]
-        odd = [m.span() for c in set(text.decode()) - self.score.keys() - {"\0"}
+        odd = [m.span() for c in set(text.decode(errors="ignore")) - self.score.keys()
                for m in re.finditer(re.escape(c.encode()), text)]
         odd = np.array(odd, dtype=np.int64).reshape(-1, 2)
         starts, ends = np.r_[starts, odd[:, 0]], np.r_[starts + self.sizes[which], odd[:, 1]]
@@ -122,7 +124,7 @@ class PieceCoder:
     def learn(self, words: list[str]) -> None:
         """Encode new words together and remember them."""
         data = [w.replace(" ", BLANK).encode() for w in words]
-        text = b"\0".join(data)
+        text = BORDER.join(data)
         size = len(self.bytes_of)
         last: list[int | None] = [None] * (len(text) + 1)
         back = [0] * (len(text) + 1)
@@ -172,20 +174,26 @@ class PieceCoder:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode(errors="replace")[1:]
 
 
+@lru_cache(maxsize=1)
+def coder(model_file: str) -> PieceCoder:
+    """One coder for all tasks of a Python worker, so that words stay known between them."""
+    return PieceCoder(model_file)
+
+
 def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``ids`` (piece ids), ``n_ids`` and ``exact``: whether decoding them gives the text back.
 
     A null text counts as empty and has no ids.
     """
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = PieceCoder(model_file)
+        own = coder(model_file)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = batch.iloc[at:at + 1000]
                 texts = [t or "" for t in rows["text"]]
-                ids = coder.encode(texts)
+                ids = own.encode(texts)
                 yield pd.DataFrame({"id": rows["id"].to_numpy(), "ids": ids, "n_ids": [len(i) for i in ids],
-                                    "exact": [coder.decode(i) == t for i, t in zip(ids, texts)]})
+                                    "exact": [own.decode(i) == t for i, t in zip(ids, texts)]})
 
     kind = docs.schema[id_col].dataType.simpleString()
     coded_docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
