@@ -11,6 +11,7 @@ from basketlens.operators import scoring as SC
 from basketlens.operators.cleaning import DEFAULT_COUNTRY
 from basketlens.operators.fitting import fit_purchase, fit_spend
 from basketlens.plans.sql_common import COMPLETE_LINES_SQL
+from basketlens.session import scratch_path
 from basketlens.sources.files import load
 
 DEFAULT_AS_OF = L.DEFAULT_AS_OF
@@ -103,14 +104,15 @@ WHERE tenure IS NOT NULL AND monetary IS NOT NULL AND NOT isnan(tenure) AND NOT
 def model_input_validation(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Distinct purchase histories the models cannot take, with the first failing check.
 
-    With ``quarantine_path`` the rejected rows are also written there, partitioned by reason.
+    The rejected rows are written, partitioned by reason, to ``quarantine_path``,
+    by default a fresh folder under the shared checkpoint root.
     """
     histories = load(spark, tables_dir, "purchase_histories")
     distinct = L.distinct_histories(histories)
     tagged = distinct.withColumn("reason", L.history_reason(distinct)).filter(F.col("reason").isNotNull())
-    if quarantine_path:
-        tagged.write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
-    return tagged.select("customer_id", "reason", "copies")
+    path = quarantine_path or scratch_path(spark, "rejected-histories")
+    tagged.write.mode("overwrite").partitionBy("reason").parquet(path)
+    return spark.read.schema(tagged.schema).parquet(path).select("customer_id", "reason", "copies")
 
 
 MODEL_INPUT_VALIDATION_SQL = """
@@ -163,14 +165,14 @@ def fit_purchase_model(spark: SparkSession, tables_dir: str, penalty: float = 0.
                        model_path: str | None = None) -> DataFrame:
     """Penalised BG/NBD fit over all usable histories; one row of parameters.
 
-    Raises when the search does not converge.  With ``model_path`` the fitted
-    model is saved there and can be reloaded with ``PurchaseModel.load``.
+    Raises when the search does not converge.  The fitted model is saved to
+    ``model_path`` (by default a fresh folder under the shared checkpoint
+    root), from where ``PurchaseModel.load`` reads it.
     """
     histories = usable_histories(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_purchase(histories, penalty)[()]
     histories.unpersist()
-    if model_path:
-        model.save(spark, model_path)
+    model.save(spark, model_path or scratch_path(spark, "purchase-model"))
     return spark.createDataFrame([(model.r, model.alpha, model.a, model.b, model.customers)],
                                  "r double, alpha double, a double, b double, customers bigint")
 
@@ -181,8 +183,7 @@ def fit_spend_model(spark: SparkSession, tables_dir: str, penalty: float = 0.01,
     histories = usable_histories(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_spend(histories, penalty)[()]
     histories.unpersist()
-    if model_path:
-        model.save(spark, model_path)
+    model.save(spark, model_path or scratch_path(spark, "spend-model"))
     return spark.createDataFrame([(model.p, model.q, model.v, model.customers)],
                                  "p double, q double, v double, customers bigint")
 

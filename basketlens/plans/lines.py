@@ -10,6 +10,7 @@ from basketlens.functions.dates import elapsed_days
 from basketlens.operators import cleaning as C
 from basketlens.operators.profiling import duplicate_report, present
 from basketlens.plans.sql_common import COMPLETE_LINES_SQL
+from basketlens.session import scratch_path
 from basketlens.sources.files import load, read_invoice_lines, table_path
 
 
@@ -108,13 +109,13 @@ def quality_reason(df: DataFrame):
 def invoice_line_quality(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Lines, customers and spend per first failing cleaning rule.
 
-    With ``quarantine_path`` the failing lines are also written there with their reason.
+    The failing lines are written with their reason to ``quarantine_path``, by
+    default a fresh folder under the shared checkpoint root.
     """
     lines = _lines(spark, tables_dir)
     tagged = lines.withColumn("reason", quality_reason(lines))
-    if quarantine_path:
-        tagged.filter(F.col("reason") != "kept").write.mode("overwrite").partitionBy("reason") \
-            .parquet(quarantine_path)
+    tagged.filter(F.col("reason") != "kept").write.mode("overwrite").partitionBy("reason") \
+        .parquet(quarantine_path or scratch_path(spark, "rejected-lines"))
     spend = F.when(present(lines, "quantity") & present(lines, "price"),
                    F.col("quantity").cast("double") * F.col("price"))
     return tagged.groupBy("reason").agg(

@@ -18,6 +18,7 @@ from basketlens.operators.ranking import quantile_bins
 from basketlens.operators.segment_rules import apply_rule_set, resolve_codes
 from basketlens.plans.sql_common import (RFM_LINES_SQL, rfm_metrics_sql, rfm_scores_sql,
                                          rfm_segmentation_sql, segment_case_sql)
+from basketlens.session import scratch_path
 from basketlens.sources.files import load
 
 DEFAULT_AS_OF = R.DEFAULT_AS_OF
@@ -112,12 +113,14 @@ SEGMENT_MEMBERS_SQL = f"SELECT * FROM ({RFM_SEGMENTATION_SQL}) WHERE segment = '
 
 def loyal_customer_audience(spark: SparkSession, tables_dir: str, segment: str = "loyal_customers",
                             as_of: str = DEFAULT_AS_OF, output_path: str | None = None) -> DataFrame:
-    """Ids of one segment as a one-column list; written as CSV when ``output_path`` is given."""
+    """Ids of one segment as a one-column list, written as CSV and read back.
+
+    Without ``output_path`` the list goes to a fresh folder under the shared checkpoint root.
+    """
     ids = audience_ids(rfm_segmentation(spark, tables_dir, as_of), segment, "loyal_customer_id")
-    if output_path:
-        ids.write.mode("overwrite").option("header", True).csv(output_path)
-        return spark.read.schema("loyal_customer_id bigint").option("header", True).csv(output_path)
-    return ids
+    path = output_path or scratch_path(spark, "audience")
+    ids.write.mode("overwrite").option("header", True).csv(path)
+    return spark.read.schema("loyal_customer_id bigint").option("header", True).csv(path)
 
 
 LOYAL_CUSTOMER_AUDIENCE_SQL = f"""
@@ -286,12 +289,12 @@ def approx_rfm_scores(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     """
     metrics = paying_customer_metrics(spark, tables_dir, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     accuracy = max(1, int(round(1.0 / relative_error)))
-    fracs = [0.2, 0.4, 0.6, 0.8]
+    n = metrics.count()
+    # The sketch returns the value at position ceil(p n); these p name the positions of the exact rule.
+    fracs = [((i * (n - 1)) // 5 + 0.5) / max(n, 1) for i in range(1, 5)] if n else [0.5]
     edges = metrics.agg(
         F.percentile_approx("recency", fracs, accuracy).alias("r"),
-        F.percentile_approx("monetary", fracs, accuracy).alias("m"),
-        F.count(F.lit(1)).alias("n")).first()
-    n = edges["n"]
+        F.percentile_approx("monetary", fracs, accuracy).alias("m")).first()
     if n == 0:
         return metrics.select(*S.RFM_COLUMNS, *[F.lit(None).cast("int").alias(c) for c in
                                                ("recency_score", "frequency_score", "monetary_score")],
@@ -309,7 +312,7 @@ def approx_rfm_scores(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
                 break
             before += count
     tie_exprs = [F.percentile_approx(F.when(F.col("frequency") == F.lit(v), F.col("customer_id")),
-                                     F.lit(off / max(cnt - 1, 1)), accuracy).alias(f"c{j}")
+                                     F.lit((off + 0.5) / cnt), accuracy).alias(f"c{j}")
                  for j, (v, off, cnt) in enumerate(freq_edges)]
     tie_ids = metrics.agg(*tie_exprs).first()
 
@@ -345,7 +348,6 @@ def export_segment_audiences(spark: SparkSession, tables_dir: str, output_path:
     file set.  Without ``output_path`` the export goes to a fresh folder under
     the session's shared checkpoint root.
     """
-    from basketlens.session import scratch_path
     from basketlens.sources import sinks
     from pyspark.sql import types as T
     path = output_path or scratch_path(spark, "segment-audiences")

@@ -13,6 +13,7 @@ from basketlens.operators import rfm as R
 from basketlens.operators import scoring as SC
 from basketlens.operators.cleaning import DEFAULT_COUNTRY
 from basketlens.operators.fitting import PurchaseModel, SpendModel, fit_purchase, fit_spend
+from basketlens.session import scratch_path
 from basketlens.sources import sinks
 from basketlens.sources.files import load
 
@@ -60,29 +61,51 @@ def customer_lifetime_value(spark: SparkSession, tables_dir: str, as_of: str = D
                             model_path: str | None = None, value_table: str | None = None) -> DataFrame:
     """The value job: lines to fitted purchase and spend models, CLV and A-D tiers.
 
-    With ``value_table`` the result also replaces that table (see ``write_customer_value_table``).
+    Both models are saved under ``model_path`` and the result replaces
+    ``value_table``; each is by default a fresh folder under the shared
+    checkpoint root.  Returns the table as read back.
     """
+    value_table = value_table or scratch_path(spark, "customer-values")
     values, _, _ = customer_value(load(spark, tables_dir, "invoice_lines"), as_of, country, months,
-                                  model_path=model_path)
-    if value_table:
-        sinks.replace_table(values.withColumn("customer_id", F.col("customer_id").cast("bigint")), value_table)
-    return values
+                                  model_path=model_path or scratch_path(spark, "models"))
+    sinks.replace_table(values.withColumn("customer_id", F.col("customer_id").cast("bigint"))
+                        .select(*S.VALUE_COLUMNS), value_table)
+    values.unpersist()
+    return sinks.read_table(spark, value_table)
 
 
-def write_customer_value_table(spark: SparkSession, tables_dir: str, value_table: str | None = None) -> DataFrame:
-    """Replace the value table with the latest value rows and return the table as read back.
+def score_with_saved_models(spark: SparkSession, tables_dir: str, model_path: str | None = None,
+                            as_of: str = DEFAULT_AS_OF, country: str = DEFAULT_COUNTRY,
+                            fitted_before: str = BEFORE, value_table: str | None = None) -> DataFrame:
+    """Every forecast for today's customers from models saved earlier, without refitting.
 
-    Without ``value_table`` the table lives in a fresh folder under the
-    session's shared checkpoint root.
+    Without ``model_path`` an earlier run is made first: it fits the lines dated
+    before ``fitted_before`` and saves both models.  Fails when ``model_path``
+    holds no models.  The forecasts replace ``value_table`` and are read back.
     """
-    from basketlens.session import scratch_path
-    value_table = value_table or scratch_path(spark, "customer-values")
-    values = customer_lifetime_value(spark, tables_dir)
-    sinks.replace_table(values.withColumn("customer_id", F.col("customer_id").cast("bigint"))
-                        .select(*S.VALUE_COLUMNS), value_table)
+    lines = load(spark, tables_dir, "invoice_lines")
+    if model_path is None:
+        model_path = scratch_path(spark, "models")
+        earlier = lines.filter(F.col("invoice_date") < ts_literal(fitted_before))
+        customer_value(earlier, fitted_before, country, model_path=model_path)[0].unpersist()
+    purchase = PurchaseModel.load(spark, f"{model_path}/purchase").params
+    spend = SpendModel.load(spark, f"{model_path}/spend").params
+    scored = SC.with_expected_spend(L.lifetime_summary(lines, as_of, country), spend)
+    scored = SC.with_expected_purchases(scored, (4.0, 48.0), purchase)
+    scored = SC.with_lifetime_values(scored, (1, 6, 12), purchase, spend).persist(StorageLevel.MEMORY_AND_DISK)
+    value_table = value_table or scratch_path(spark, "customer-forecasts")
+    sinks.replace_table(SC.value_tiers(scored, value_col="clv_12m").select(
+        *S.SUMMARY_COLUMNS, "expected_average_profit", "expected_4w", "expected_48w", "clv_1m", "clv_6m", "clv_12m",
+        "segment"), value_table)
+    scored.unpersist()
     return sinks.read_table(spark, value_table)
 
 
+def write_customer_value_table(spark: SparkSession, tables_dir: str, value_table: str | None = None) -> DataFrame:
+    """Replace the value table with the latest value rows and return the table as read back."""
+    return customer_lifetime_value(spark, tables_dir, value_table=value_table)
+
+
 def value_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean and sum of every measure per value tier."""
     values = score_customer_values(spark, tables_dir)
@@ -150,16 +173,16 @@ def merge_customer_values(spark: SparkSession, tables_dir: str, before: str = BE
     """Merge the new value snapshot into the table holding the older one.
 
     The older snapshot scores the lines dated before ``before`` at that date;
-    the new one scores all lines at ``as_of``.  With ``value_table`` the
-    merge reads the table's last committed version (seeding it with the
-    older snapshot when empty) and commits the merged result as a new version.
+    the new one scores all lines at ``as_of``.  The merge reads the last
+    committed version of ``value_table`` (by default a fresh one under the
+    shared checkpoint root), which it seeds with the older snapshot when empty,
+    and commits the merged result as a new version.
     """
     lines = load(spark, tables_dir, "invoice_lines")
     old = score_summary(L.lifetime_summary(lines.filter(F.col("invoice_date") < ts_literal(before)), before))
     seed = old.select("customer_id", "clv", "segment", ts_literal(before).alias("as_of"), F.lit(False).alias("stale"))
     new = score_summary(L.lifetime_summary(lines, as_of)).select("customer_id", "clv", "segment")
-    if value_table is None:
-        return merge_snapshot(seed, new, as_of)
+    value_table = value_table or scratch_path(spark, "merged-values")
     if sinks.latest_version(spark, value_table) is None:
         sinks.replace_table(seed, value_table)
     merged = merge_snapshot(sinks.read_table(spark, value_table), new, as_of)
@@ -186,8 +209,6 @@ def campaign_audience_by_tier(spark: SparkSession, tables_dir: str, segment: str
     audience = (_segments_and_tiers(spark, tables_dir)
                 .filter((F.col("segment") == F.lit(segment)) & (F.col("tier") == F.lit(tier)))
                 .select("customer_id", "clv", "monetary"))
-    if output_path:
-        sinks.write_list(audience, output_path)
-        return spark.read.schema("customer_id bigint, clv double, monetary double") \
-            .option("header", True).csv(output_path)
-    return audience
+    path = output_path or scratch_path(spark, "campaign-audience")
+    sinks.write_list(audience, path)
+    return spark.read.schema("customer_id bigint, clv double, monetary double").option("header", True).csv(path)

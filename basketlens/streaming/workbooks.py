@@ -10,7 +10,6 @@ appended again, so a replayed batch or a re-delivered row adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketlens import schema as S
 from basketlens.operators import workbook as W
@@ -23,15 +22,19 @@ def append_unseen(rows: DataFrame, table: str) -> None:
     """Append rows whose (workbook, sheet, row_no) the table does not hold yet."""
     spark = rows.sparkSession
     if _path_exists(spark, table):
-        books = [r[0] for r in rows.select("workbook").distinct().collect()]
-        existing = spark.read.parquet(table).filter(F.col("workbook").isin(books)).select(*ROW_KEY)
+        # The semi-join lets Spark read the arriving workbooks' folders only.
+        existing = (spark.read.parquet(table).select(*ROW_KEY)
+                    .join(rows.select("workbook").distinct(), "workbook", "left_semi"))
         rows = rows.join(existing, ROW_KEY, "left_anti")
     rows.write.mode("append").partitionBy("workbook").parquet(table)
 
 
 def ingest_workbooks(spark: SparkSession, source: str, lines_table: str, quarantine_table: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parse arriving worksheet rows; returns the lines table as read back."""
+    """Parse arriving worksheet rows; returns the lines and the quarantined rows as read back.
+
+    A valid row has null ``reason`` and ``cells``; a rejected one has only these.
+    """
     reader = spark.readStream.schema(S.SHEET_ROWS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -44,4 +47,7 @@ def ingest_workbooks(spark: SparkSession, source: str, lines_table: str, quarant
         parsed.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(process), checkpoint)
-    return spark.read.parquet(lines_table).select(*W.LINE_COLUMNS)
+    lines = spark.read.parquet(lines_table).select(*W.LINE_COLUMNS)
+    rejected = spark.read.parquet(quarantine_table).select(*ROW_KEY, "reason", "cells")
+    return lines.unionByName(rejected, allowMissingColumns=True).select(
+        *ROW_KEY, "reason", "cells", *[c for c in W.LINE_COLUMNS if c not in ROW_KEY])

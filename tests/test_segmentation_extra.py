@@ -37,8 +37,21 @@ def test_monthly_counts_match_per_date_segmentation(spark, folder):
 
 
 def test_approx_scores_within_rank_error(spark):
-    tables = data_dir("sf0.01")
-    got = SG.approx_rfm_scores(spark, tables).toPandas().set_index("customer_id").sort_index()
+    _check_scores(SG.approx_rfm_scores(spark, data_dir("sf0.01")))
+
+
+@pytest.mark.parametrize("n", [1, 3, 7, 13, 58])
+def test_approx_scores_are_exact_for_few_customers(spark, scratch, n):
+    paying = SG.paying_customer_metrics(spark, data_dir("sf0.01")).orderBy("customer_id").limit(n)
+    lines = spark.read.parquet(data_dir("sf0.01") + "/invoice_lines.parquet")
+    lines.join(paying.select("customer_id"), "customer_id", "left_semi").select(lines.columns) \
+        .write.parquet(scratch + "/invoice_lines.parquet")
+    assert _check_scores(SG.approx_rfm_scores(spark, scratch)) == n
+
+
+def _check_scores(scores):
+    """Every score must follow from a rank within a hundredth of the customers."""
+    got = scores.toPandas().set_index("customer_id").sort_index()
     m = got[["recency", "frequency", "monetary"]]
     n = len(m)
     slack = int(0.01 * n)
@@ -55,3 +68,4 @@ def test_approx_scores_within_rank_error(spark):
             b = 6 - b if col == "recency_score" else b
             assert b in allowed, (col, cid, r, b)
     assert (got.rfm_score == got.recency_score.astype(str) + got.frequency_score.astype(str)).all()
+    return n

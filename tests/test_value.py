@@ -138,3 +138,21 @@ def test_write_value_table_replaces(spark, scratch):
     second = V.write_customer_value_table(spark, data_dir("sf0.001"), table)
     assert second.count() == first
     assert second.schema["customer_id"].dataType.simpleString() == "bigint"
+
+
+def test_saved_models_give_the_same_values_without_a_fit(spark, scratch, monkeypatch):
+    models = scratch + "/models"
+    fitted = V.customer_lifetime_value(spark, data_dir(FOLDER), model_path=models).toPandas().set_index("customer_id")
+
+    def no_fit(*args):
+        raise AssertionError("scoring must not refit")
+
+    monkeypatch.setattr(V, "fit_purchase", no_fit)
+    monkeypatch.setattr(V, "fit_spend", no_fit)
+    got = V.score_with_saved_models(spark, data_dir(FOLDER), models).toPandas().set_index("customer_id")
+    assert len(got) == len(fitted) and (got.expected_48w >= got.expected_4w).all()
+    joined = got.join(fitted[["clv", "segment"]], rsuffix="_fitted")
+    assert np.allclose(joined.clv_12m.astype(float), joined.clv.astype(float), rtol=1e-9, equal_nan=True)
+    assert (joined.segment.dropna() == joined.segment_fitted.dropna()).all()
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        V.score_with_saved_models(spark, data_dir(FOLDER), scratch + "/nothing")

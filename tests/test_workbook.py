@@ -99,5 +99,6 @@ def test_incremental_ingestion(spark, scratch):
     _rows(spark, [HEADER, good, bad], workbook="w1.xlsx").unionByName(
         _rows(spark, [HEADER, good], workbook="w2.xlsx")).write.parquet(os.path.join(src, "f2"))
     got = ingest_workbooks(spark, src + "/*", lines, quarantine, ckpt, 1)
-    assert sorted((r["workbook"], r["row_no"]) for r in got.collect()) == [("w1.xlsx", 2), ("w2.xlsx", 2)]
+    assert sorted((r["workbook"], r["row_no"], r["reason"], r["invoice"]) for r in got.collect()) == [
+        ("w1.xlsx", 2, None, "1"), ("w1.xlsx", 3, "bad_quantity", None), ("w2.xlsx", 2, None, "1")]
     assert spark.read.parquet(quarantine).count() == 1
