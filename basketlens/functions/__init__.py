@@ -1,5 +1,6 @@
 """Column expressions: dates, special functions, RFM codes and model formulas.
 
-All are built from ``pyspark.sql.functions`` so they stay inside the JVM and
-whole-stage code generation; none is a Python UDF.
+They are built from ``pyspark.sql.functions`` and stay inside the JVM, except
+for the hypergeometric series of the purchase forecasts, which an Arrow UDF
+sums.  ``likelihoods`` holds the NumPy versions that the fits use.
 """
