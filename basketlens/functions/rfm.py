@@ -46,17 +46,3 @@ def label_segments(code, rules=STANDARD_SEGMENTS) -> Column:
         cond = whole_match(code, pattern)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return code if expr is None else expr.otherwise(code)
-
-
-def quantile_bin(rank, n, k: int) -> Column:
-    """Right-closed quantile bin 1..k of a 1-based rank among n values.
-
-    ``max(1, ceil(k (rank - 1) / (n - 1)))`` in integer arithmetic, 1 when n = 1.
-    Equal values share a rank and therefore a bin.
-    """
-    rank = F.col(rank) if isinstance(rank, str) else rank
-    n = F.col(n) if isinstance(n, str) else n
-    numerator = (rank - 1) * F.lit(k)
-    denom = n - 1
-    ceil_value = F.floor((numerator + denom - 1) / denom)
-    return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), ceil_value.cast("int")))

@@ -99,12 +99,6 @@ def distinct_histories(histories: DataFrame) -> DataFrame:
     return histories.groupBy(*histories.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def rejected_histories(histories: DataFrame) -> DataFrame:
-    distinct = distinct_histories(histories)
-    return (distinct.withColumn("reason", history_reason(distinct)).filter(F.col("reason").isNotNull())
-            .select("customer_id", "reason", "copies"))
-
-
 def usable_histories(histories: DataFrame) -> DataFrame:
     """One row per distinct usable history: the rows every model query fits and scores."""
     distinct = distinct_histories(histories)

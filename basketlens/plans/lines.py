@@ -181,6 +181,3 @@ def list_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     from basketlens.sources.catalog import list_tables, register_folder
     register_folder(spark, tables_dir)
     return list_tables(spark)
-
-
-COLUMNS = S.INVOICE_LINES.fieldNames()
