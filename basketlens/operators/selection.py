@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.operators.positions import exact_positions
+from basketlens.session import shuffle_partitions
 
 Key = tuple
 
@@ -43,7 +43,16 @@ def select_positions(long: DataFrame, value_col: str, group_cols: Sequence[str],
         rows = [(*k, sorted({int(p) for p in ps if 0 <= p < totals[k]})) for k, ps in wanted.items()]
         schema = [f"`{k}` {counted.schema[k].dataType.simpleString()}" for k in keys]
         targets = spark.createDataFrame(rows, ", ".join(schema + ["_targets array<bigint>"]))
-        ranked = exact_positions(counted, "_v", keys, weight_col="_c", cached=cached).join(targets, keys)
+        # The range's number must not change between its count and its use, so the ranges are kept.
+        ranged = (counted.repartitionByRange(shuffle_partitions(spark), *keys, "_v")
+                  .withColumn("_range", F.spark_partition_id()).persist())
+        cached.append(ranged)
+        up_to = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = (ranged.groupBy(*keys, "_range").agg(F.sum("_c").alias("_sum"))
+                   .select(*keys, "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")))
+        ranked = (ranged.withColumn("_within", F.sum("_c").over(up_to)).join(offsets, [*keys, "_range"])
+                  .withColumn("_pos", F.col("_offset") + F.col("_within")).join(targets, keys))
         less = F.col("_pos") - F.col("_c")
         covered = F.filter("_targets", lambda t: (t >= less) & (t < F.col("_pos")))
         found: dict[Key, dict[int, tuple[float, int]]] = {}

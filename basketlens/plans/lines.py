@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens import schema as S
 from basketlens.functions.dates import elapsed_days
 from basketlens.operators import cleaning as C
 from basketlens.operators.profiling import duplicate_report, present
