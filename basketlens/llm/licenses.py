@@ -48,7 +48,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``n_base``, ``first_word`` and ``last_word`` count and place the exact
     phrases (of at least three words); ``labels`` adds notices found with at
     least ``min_cover`` of their words, and ``score`` is the best cover of any
-    find.  Null texts count as empty.  Rows equal in id and text give one row.
+    find.  Null texts count as empty.  Repeated rows are scanned together and each returned.
     """
     places = template_grams(docs.sparkSession, phrases, notices)
     # A row without place or label keeps every document, whatever it matches.
@@ -66,13 +66,15 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     doc = ["id", "text", "n_words"]
     start = F.col("at") - 1 - F.col("place")
     diagonals = (hits.groupBy(*doc, "label", "exact", "size", start.alias("diagonal"))
-                 .agg(F.count_distinct("place").alias("votes"), F.min("at").alias("low"), F.max("at").alias("high")))
+                 .agg(F.count_distinct("place").alias("votes"), F.min("at").alias("low"), F.max("at").alias("high"),
+                      F.count("*").alias("hits")))
     near = Window.partitionBy(*doc, "label", "exact").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(near) > max_shift)
     merged = (diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("span", F.sum("apart").over(near))
               .groupBy(*doc, "label", "exact", "size", "span")
               .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.count("*").alias("diagonals"),
+                   F.sum("hits").alias("hits"),
                    (F.max("high") - F.min("low") + GRAM).alias("length")))
     # Each diagonal's run of votes covers two words more than it has votes.
     cover = F.least(F.lit(1.0), (F.col("votes") + (GRAM - 1) * F.col("diagonals")) / F.col("size"))
@@ -84,10 +86,14 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def joined(condition: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(F.when(condition, label))), ",")
 
-    return found.groupBy(*doc).agg(
+    scanned = found.groupBy(*doc).agg(
+        # Each of the document's rows met the row without a label once.
+        F.max(F.when(label.isNull(), F.col("hits"))).alias("copies"),
         F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("start"))).cast("bigint").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("bigint").alias("last_word"),
         joined(base).alias("base_labels"), joined(F.col("found")).alias("labels"),
         F.coalesce(F.max(F.when(F.col("found"), F.col("cover"))), F.lit(0.0)).alias("score"),
-    ).drop("text").withColumnRenamed("id", id_col)
+    )
+    return (scanned.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .drop("text", "copies").withColumnRenamed("id", id_col))

@@ -67,4 +67,5 @@ def test_license_phrases_and_notices(spark):
     assert got[1]["base_labels"] == "mit" and got[1]["score"] == 1.0
     assert (got[2]["n_base"], got[2]["first_word"], got[2]["labels"]) == (0, None, "mit")
     assert [got[i]["labels"] for i in (3, 4, 5, 6, 7, 8)] == ["", "cc-by-nc", "", "", "", "apache-2"]
+    assert licenses.find_licenses(df.union(df)).count() == 2 * len(rows)
     assert licenses.find_licenses(df.limit(0)).count() == 0
