@@ -11,6 +11,7 @@ The accepted edges lead back from a word's end to its pieces.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,13 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
-BEGIN, UNKNOWN = -1, -2
 BORDER = b"\xc0"  # never part of UTF-8
 UNITS = re.compile(" +[^ ]*")
 CHUNK_BYTES = 1 << 19
 CACHED_WORDS = 1_000_000
 
 
+class Borders(dict):
+    """Whether two pieces side by side stay apart, by their pair number; worked out when first asked."""
+
+    def __init__(self, stay_apart):
+        super().__init__()
+        self.stay_apart = stay_apart
+
+    def __missing__(self, pair: int) -> bool:
+        apart = self[pair] = self.stay_apart(pair)
+        return apart
+
+
 class PieceCoder:
     """Encodes like the BPE model in ``model_file``, with its byte pieces for unknown characters."""
 
@@ -55,7 +67,14 @@ class PieceCoder:
         self.sizes = np.array([len(p) for p, _ in used])
         self.ends = {i: self.edge_parts(p.decode(), 1) for p, i in used}
         self.starts = {i: self.edge_parts(p.decode(), 0) for p, i in used}
-        self.apart: dict[int, bool] = {}
+        self.flat = np.frombuffer(b"".join(self.bytes_of), np.uint8)
+        self.widths = np.array([len(b) for b in self.bytes_of])
+        self.offsets = np.cumsum(self.widths) - self.widths
+        # A word's begin and characters without a piece count as pieces that never merge.
+        self.begin, self.unknown, self.pairs = size, size + 1, size + 2
+        for i in (self.begin, self.unknown):
+            self.ends[i] = self.starts[i] = []
+        self.apart = Borders(self.stay_apart)
         self.known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -88,26 +107,34 @@ class PieceCoder:
         They are not if parts that meet at the border make a piece that ranks
         before the merges which end the parts; of equal ranks the left goes first.
         """
-        first, second = divmod(pair, len(self.bytes_of))
-        apart = True
+        first, second = divmod(pair, self.pairs)
         for left, left_end in self.ends[first]:
             for right, right_end in self.starts[second]:
                 joined = self.score.get(left + right)
                 if joined is not None and joined[0] < left_end and joined[0] <= right_end:
-                    apart = False
-        self.apart[pair] = apart
-        return apart
+                    return False
+        return True
+
+    def sorted_suffixes(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Positions sorted by what follows them, up to a piece's length, and what follows."""
+        padded = np.frombuffer(text + bytes(self.length + 8), np.uint8)
+        follows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, self.length)[:len(text)])
+        follows = follows.view(f"S{self.length}").ravel()
+        # Eight bytes as one number decide most places; only the ties compare strings.
+        eight = np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(text)]
+        eight = np.ascontiguousarray(eight).view(">u8").ravel().astype(np.uint64)
+        suffixes = np.argsort(eight)
+        same = np.diff(eight[suffixes]) == 0
+        tied = np.flatnonzero(np.r_[same, False] | np.r_[False, same])
+        suffixes[tied] = suffixes[tied][np.argsort(follows[suffixes[tied]])]
+        return suffixes, follows[suffixes]
 
     def edges(self, text: bytes) -> tuple[list[int], list[int], list[int]]:
-        """Start, end and piece of all occurrences of all pieces, by end position.
+        """Start, end and piece of all occurrences of all pieces, by end position, long ones first.
 
-        Characters without a piece are edges of their own, with the piece ``UNKNOWN``.
+        Characters without a piece are edges of their own, with the piece ``unknown``.
         """
-        padded = np.frombuffer(text + bytes(self.length), np.uint8)
-        follows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, self.length)[:len(text)])
-        follows = follows.view(f"S{self.length}").ravel()
-        suffixes = np.argsort(follows, kind="stable")
-        ordered = follows[suffixes]
+        suffixes, ordered = self.sorted_suffixes(text)
         low, high = ordered.searchsorted(self.pieces), ordered.searchsorted(self.after)
         counts = high - low
         which = np.repeat(np.arange(len(counts)), counts)
@@ -117,41 +144,36 @@ class PieceCoder:
                for m in re.finditer(re.escape(c.encode()), text)]
         odd = np.array(odd, dtype=np.int64).reshape(-1, 2)
         starts, ends = np.r_[starts, odd[:, 0]], np.r_[starts + self.sizes[which], odd[:, 1]]
-        ids = np.r_[self.ids[which], np.full(len(odd), UNKNOWN)]
-        order = np.argsort(ends, kind="stable")
+        ids = np.r_[self.ids[which], np.full(len(odd), self.unknown)]
+        order = np.argsort(ends * (len(text) + 1) + starts)
         return starts[order].tolist(), ends[order].tolist(), ids[order].tolist()
 
     def learn(self, words: list[str]) -> None:
         """Encode new words together and remember them."""
         data = [w.replace(" ", BLANK).encode() for w in words]
         text = BORDER.join(data)
-        size = len(self.bytes_of)
         last: list[int | None] = [None] * (len(text) + 1)
         back = [0] * (len(text) + 1)
         at, first = 0, []
         for word in data:
-            last[at] = BEGIN
+            last[at] = self.begin
             first.append(at)
             at += len(word) + 1
-        starts, ends, ids = self.edges(text)
-        apart, stay_apart = self.apart, self.stay_apart
-        for start, end, piece in zip(starts, ends, ids):
-            before = last[start]
-            if before is None or last[end] is not None:
-                continue
-            if before >= 0 and piece >= 0:
-                pair = before * size + piece
-                fits = apart.get(pair)
-                if not (stay_apart(pair) if fits is None else fits):
-                    continue
-            last[end], back[end] = piece, start
+        apart, pairs, unknown = self.apart, self.pairs, self.unknown
+        for start, end, piece in zip(*self.edges(text)):
+            if last[end] is None and apart[last[start] * pairs + piece]:
+                last[end], back[end] = piece, start
         for word, raw, start in zip(words, data, first):
             found, end = [], start + len(raw)
             while end > start:
                 piece, before = last[end], back[end]
-                found += [piece] if piece >= 0 else [self.byte_piece[b] for b in reversed(text[before:end])]
+                if piece == unknown:
+                    found += [self.byte_piece[b] for b in reversed(text[before:end])]
+                else:
+                    found.append(piece)
                 end = before
-            self.known[word] = np.array(found[::-1], dtype="<i4").tobytes()
+            found.reverse()
+            self.known[word] = array("i", found).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of every text."""
@@ -159,7 +181,7 @@ class PieceCoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new, held = [], 0
-        for word in {w for words in units for w in words if w not in self.known}:
+        for word in set().union(*units) - self.known.keys():
             new.append(word)
             held += len(word)
             if held > CHUNK_BYTES:
@@ -171,7 +193,9 @@ class PieceCoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the blank that encoding puts in front."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode(errors="replace")[1:]
+        widths = self.widths[ids]
+        shift = self.offsets[ids] - np.cumsum(widths) + widths
+        return self.flat[np.repeat(shift, widths) + np.arange(widths.sum())].tobytes().decode(errors="replace")[1:]
 
 
 @lru_cache(maxsize=1)
