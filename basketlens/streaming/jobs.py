@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from basketlens import schema as S
 from basketlens.operators import cleaning as C
-from basketlens.sources import sinks
 from basketlens.sources.files import nan_to_null
 
 
@@ -95,47 +94,46 @@ def daily_revenue(spark: SparkSession, source: str, result_table: str, checkpoin
 
     A line is on time when it arrived before the end of its invoice day plus
     the allowance; later lines are counted in ``late_lines`` and never change
-    revenue.  Because the stream arrives in arrival order, once arrival time
-    has passed a day's end plus the allowance that day's lines and revenue
-    are final; later rows only raise its late count.  The streaming state is
-    one row per invoice day; every micro-batch upserts the changed days.
+    revenue, so a day is closed once that time has passed.  Every micro-batch
+    appends its own sums per day, and the result adds them up: no streaming
+    state is kept, neither for open days nor for closed ones.
     """
-    stream = line_stream(spark, source, max_files_per_trigger)
-    used = stream.filter(~C.is_cancellation(F.col("invoice")))
     day = F.to_date("invoice_date")
     deadline = F.timestamp_add("DAY", F.lit(1 + lateness_days), day.cast("timestamp_ntz"))
-    on_time = F.col("ingested_at") < deadline
+    on_time = F.coalesce(F.col("ingested_at") < deadline, F.lit(False))
     revenue = F.col("quantity").cast("double") * F.col("price")
-    per_day = (used.withColumn("day", day).withColumn("_on_time", on_time)
-               .groupBy("day").agg(
-                   F.count_if(F.col("_on_time")).alias("lines"),
-                   F.coalesce(F.sum(F.when(F.col("_on_time"), revenue)), F.lit(0.0)).alias("revenue"),
-                   F.count_if(~F.col("_on_time") | F.col("_on_time").isNull()).alias("late_lines"),
-                   F.max("ingested_at").alias("_seen_until")))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch.drop("_seen_until"), result_table, ["day"])
+    def add_sums(batch: DataFrame, batch_id: int) -> None:
+        sums = (batch.where(~C.is_cancellation(F.col("invoice"))).groupBy(day.alias("day")).agg(
+            F.count_if(on_time).alias("lines"),
+            F.coalesce(F.sum(F.when(on_time, revenue)), F.lit(0.0)).alias("revenue"),
+            F.count_if(~on_time).alias("late_lines")))
+        append_changes(sums, batch_id, result_table)
 
-    run_until_caught_up(per_day.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
-    return sinks.read_table(spark, result_table)
+    run_until_caught_up(line_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(add_sums), checkpoint)
+    # A batch replayed after a failure may have written its sums twice.
+    sums = spark.read.parquet(result_table).dropDuplicates(["batch", "day"])
+    return sums.groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"),
+                                   F.sum("late_lines").alias("late_lines"))
 
 
 # ----------------------------------------------------------------------------- customer upserts
 
 
-def upsert_by_key(updates: DataFrame, table: str, keys: list[str]) -> None:
-    """Replace the rows of ``table`` whose key appears in ``updates``; add the others.
+def append_changes(rows: DataFrame, batch_id: int, table: str) -> None:
+    """Append a micro-batch's rows to ``table`` with the batch's number; nothing stored is rewritten.
 
-    Rows carry absolute values, so applying the same updates twice is
-    harmless.  Each result is committed as a new table version.
+    The numbers count up as long as the stream keeps its checkpoint, so a table
+    belongs to one checkpoint.
     """
-    spark = updates.sparkSession
-    if sinks.latest_version(spark, table) is None:
-        merged = updates
-    else:
-        current = sinks.read_table(spark, table)
-        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    sinks.replace_table(merged, table)
+    rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
+
+
+def newest_rows(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """The last row that ``append_changes`` wrote for each key; a batch written twice does no harm."""
+    changes = spark.read.parquet(table)
+    values = F.struct(*[c for c in changes.columns if c not in (key, "batch")])
+    return changes.groupBy(key).agg(F.max_by(values, "batch").alias("row")).select(key, "row.*")
 
 
 def _customer_aggregate(stream: DataFrame, with_first: bool) -> DataFrame:
@@ -167,8 +165,8 @@ def customer_rfm_upsert(spark: SparkSession, source: str, customer_table: str, c
     agg = _customer_aggregate(stream, with_first=False).select(
         "customer_id", "last_purchase", "frequency", F.col("_total").alias("monetary"))
     run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, _: upsert_by_key(df, customer_table, ["customer_id"])), checkpoint)
-    return sinks.read_table(spark, customer_table)
+        lambda df, batch_id: append_changes(df, batch_id, customer_table)), checkpoint)
+    return newest_rows(spark, customer_table, "customer_id")
 
 
 def lifetime_summary_upsert(spark: SparkSession, source: str, summary_table: str, checkpoint: str,
@@ -179,6 +177,6 @@ def lifetime_summary_upsert(spark: SparkSession, source: str, summary_table: str
     agg = _customer_aggregate(stream, with_first=True).select(
         "customer_id", "first_purchase", "last_purchase", "frequency", F.col("_total").alias("total_spend"))
     run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, _: upsert_by_key(df, summary_table, ["customer_id"])), checkpoint)
-    return sinks.read_table(spark, summary_table)
+        lambda df, batch_id: append_changes(df, batch_id, summary_table)), checkpoint)
+    return newest_rows(spark, summary_table, "customer_id")
 
