@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,19 @@ def coded_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          tokenizer_file("piece_bpe_32k.model"))
 
 
+def _ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC32 of each row's ids as little-endian 32-bit integers."""
+    values, offsets = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(offsets, offsets[1:])], pa.int64())
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's token pieces and their place in sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
-                                  length=2048)
+    """A digest of every document's token pieces and their place in sequences of 2048 tokens."""
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                  "doc_id", "text", length=2048)
+    digest = F.arrow_udf(_ids_crc32, "bigint")
+    return packing.pack_pieces(pieces.select(F.col("id").alias("doc_id"), "piece", "start", "length",
+                                             digest("ids").alias("ids_crc32")), length=2048)
 
 
 def corpus_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,25 +1,30 @@
 """Pack documents into training sequences of a fixed number of tokens.
 
 Longer documents are cut into full pieces, the first of which may be shorter.
-The rest is packed by minimum bin slack: the longest piece left opens a
+A full piece is a sequence of its own.  The rest is packed by minimum bin slack:
+the longest piece left opens a
 sequence, and a subset-sum table over the lengths still available, one bit per
 sum, finds the fullest way to fill it; those pieces are removed.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.llm.common import stored
+
 # Pieces that are packed together; more would save at most part of one sequence each.
 GROUP_PIECES = 10_000
+# Ids of sequences packed from several pieces start here; lower ones are single full pieces.
+PACKED = 1 << 56
 # How the byte-level vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -48,23 +53,30 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str, text_col: st
     """Pieces of every document's token ids, each document closed by ``end_id``.
 
     Columns ``id``, ``piece``, ``start`` (ids before it), ``length`` and
-    ``ids_crc32``.  A null text is empty: one piece with the closing id.
+    ``ids``.  A null text is empty: one piece with the closing id.
     """
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(tokenizer_file)
-        end = np.array([end_id], dtype="<u4").tobytes()
+        end = np.array([end_id], dtype=np.int32)
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["id"], batch["text"]):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
-                n = len(ids) // 4
+            rows, places, ids = [], [], []
+            for row, text in enumerate(batch["text"].to_pylist()):
+                ids += [encoding.encode_to_numpy(text or "", allowed_special="all").astype(np.int32), end]
+                n = len(ids[-2]) + 1
                 cuts = [0, *range(n % length or length, n + 1, length)]
-                rows += [(doc, k, a, b - a, zlib.crc32(ids[4 * a:4 * b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
+                rows += [row] * (len(cuts) - 1)
+                places += [(k, a, b - a) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            if rows:
+                piece, start, size = np.array(places, dtype=np.int64).T
+                offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"].take(pa.array(rows)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(size),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
+                    names=["id", "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        pieces, f"id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        pieces, f"id {kind}, piece int, start bigint, length bigint, ids array<int>")
 
 
 def fullest(room: int, counts: np.ndarray) -> list[int]:
@@ -114,25 +126,36 @@ def minimum_slack_bins(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.n
         bin_no += 1
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                   length: int = 2048) -> DataFrame:
-    """Every document's token pieces with their ``sequence_id`` and ``offset``.
+def pack_pieces(pieces: DataFrame, length: int) -> DataFrame:
+    """``pieces``, which have a ``length`` column, with their ``sequence_id`` and ``offset``.
 
-    Sequences hold up to ``length`` tokens without gaps.  Pieces are packed in
-    groups of about ``GROUP_PIECES``, drawn by a hash of the id, so the work
-    spreads over the cluster at a cost of part of one sequence a group.
+    Sequences hold up to ``length`` tokens without gaps.  Pieces are packed by
+    their lengths alone, in groups of about ``GROUP_PIECES`` drawn by a hash, so the
+    work spreads over the cluster at a cost of part of one sequence a group.
     """
     def packs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches) or [pd.DataFrame({"length": []})], ignore_index=True)
         if len(rows):
             # The same order in every attempt, so that a repeated task gives the same sequences.
-            rows = rows.sort_values(["length", "id", "piece", "ids_crc32"], ignore_index=True)
+            rows = rows.sort_values(["length", "_key"], ignore_index=True)
             bins, offsets = minimum_slack_bins(rows["length"].to_numpy(), length)
-            yield rows.assign(sequence_id=(TaskContext.get().partitionId() << 40) + bins, offset=offsets)
+            first = PACKED + (TaskContext.get().partitionId() << 32)
+            yield pd.DataFrame({"_key": rows["_key"], "sequence_id": first + bins, "offset": offsets})
+
+    pieces = stored(pieces.withColumn("_key", F.monotonically_increasing_id()), "token-pieces")
+    full, short = pieces.where(F.col("length") == length), pieces.where(F.col("length") < length)
+    groups = short.count() // GROUP_PIECES + 1
+    places = stored(short.select("_key", "length").repartition(groups, F.xxhash64("_key"))
+                    .mapInPandas(packs, "_key bigint, sequence_id bigint, offset bigint"), "piece-places")
+    alone = full.withColumn("sequence_id", F.col("_key")).withColumn("offset", F.lit(0).cast("bigint"))
+    return alone.unionByName(short.join(places, "_key")).drop("_key")
+
 
+def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+                   length: int = 2048) -> DataFrame:
+    """Every document's token pieces with their ``ids``, ``sequence_id`` and ``offset``.
+
+    The ids of a sequence's pieces, in order of ``offset``, are its tokens.
+    """
     pieces = token_pieces(docs, tokenizer_file, id_col, text_col, length)
-    groups = docs.count() // GROUP_PIECES + 1
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    packed_pieces = (pieces.repartition(groups, F.xxhash64("id", "piece"))
-                     .mapInPandas(packs, f"{fields}, sequence_id bigint, offset bigint"))
-    return packed_pieces.withColumnRenamed("id", id_col)
+    return pack_pieces(pieces, length).withColumnRenamed("id", id_col)

@@ -40,6 +40,18 @@ def test_packing_places_every_token_once(spark):
     assert placed.keys() == sizes.keys() and len(bins) <= sum(sizes.values()) // 512 + 2
 
 
+def test_sequences_hold_the_documents_tokens(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    df, rows = odd_documents(spark)
+    got = packing.pack_documents(df.dropDuplicates(["doc_id"]), tokenizer_file("byte_bpe_50k.json"), length=512).collect()
+    tokens = defaultdict(list)
+    for r in sorted(got, key=lambda r: (r["doc_id"], r["piece"])):
+        assert len(r["ids"]) == r["length"]
+        tokens[r["doc_id"]] += r["ids"]
+    assert tokens == {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0] for r in rows}
+
+
 def test_fullest_combination():
     counts = np.bincount([3, 3, 5, 9], minlength=20)
     assert sorted(packing.fullest(11, counts)) == [3, 3, 5]
