@@ -7,6 +7,8 @@ A group's name is its earliest position, so the first copy is known at once.
 Doubling ends at ``min_lines``: the groups left are the intervals of the suffix
 array whose common prefix has that many lines, and every longer repeated run
 is the union of such windows.  Lines that occur once leave in the first step.
+A single line goes as well if it has enough words to be a passage of its own;
+short lines, such as headings, may recur between different lines.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.common import packed, stored
+from basketlens.llm.common import packed, space_words, stored
 
 
 def _line_id(line: Column) -> Column:
@@ -22,22 +24,31 @@ def _line_id(line: Column) -> Column:
     return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"))
 
 
-def _named(suffixes: DataFrame, label: Column) -> DataFrame:
-    """Suffixes whose label another one shares, named after the earliest of them."""
-    labelled = suffixes.select("at", label.alias("label"))
+def _named(suffixes: DataFrame, label: Column, *more: Column) -> DataFrame:
+    """Suffixes whose label another one shares, named after the earliest of them, with the columns ``more``."""
+    labelled = suffixes.select("at", label.alias("label"), *more)
     names = (labelled.groupBy("label").agg(F.min("at").alias("name"), F.max("at").alias("_last"))
              .where(F.col("name") != F.col("_last")).drop("_last"))
     # Stored on its own, so that Spark can split the rows of a very common label in the join.
     names = stored(names, "line-names")
-    return labelled.join(names, "label").select("at", "name")
+    return labelled.join(names, "label").drop("label")
 
 
-def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
+def _later(groups: DataFrame, lines: int) -> DataFrame:
+    """The stretches of so many lines that are not the first of their group."""
+    return groups.where(F.col("at") != F.col("name")).select(
+        "at.doc", F.col("at.line").alias("first"), (F.col("at.line") + lines).alias("past"))
+
+
+def repeated_runs(lines: DataFrame, min_lines: int, passage_words: int) -> DataFrame:
     """Maximal runs of lines to delete: ``doc``, ``first`` and ``past`` line.
 
     ``lines`` has ``at`` (struct of doc and line number) and ``line``.
     """
-    groups = stored(_named(lines, _line_id(F.col("line"))), "line-groups")
+    # So many words need at least as many characters and the spaces between them.
+    passage = ((F.length("line") >= 2 * passage_words - 1) & (F.size(space_words(F.col("line"))) >= passage_words))
+    groups = stored(_named(lines, _line_id(F.col("line")), passage.alias("passage")), "line-groups")
+    passages = _later(groups.where("passage"), 1)
     depth = 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)
@@ -46,20 +57,21 @@ def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
         pairs = groups.join(ahead, "at").select("at", F.struct("name", "next").alias("pair"))
         groups = stored(_named(pairs, F.col("pair")), "line-groups")
         depth += step
-    later = (groups.where(F.col("at") != F.col("name")).select("at.doc", "at.line").distinct())
-    order = Window.partitionBy("doc").orderBy("line")
-    starts = later.withColumn("_new", (F.col("line") - F.lag("line").over(order) > min_lines).cast("int"))
-    runs = starts.withColumn("_run", F.sum(F.coalesce("_new", F.lit(0))).over(order))
-    return (runs.groupBy("doc", "_run").agg(F.min("line").alias("first"), (F.max("line") + min_lines).alias("past"))
-            .drop("_run"))
+    later = _later(groups, min_lines).union(passages).distinct()
+    order = Window.partitionBy("doc").orderBy("first", "past")
+    before = F.max("past").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = later.withColumn("_new", F.coalesce(F.col("first") > before, F.lit(False)).cast("int"))
+    runs = starts.withColumn("_run", F.sum("_new").over(order))
+    return runs.groupBy("doc", "_run").agg(F.min("first").alias("first"), F.max("past").alias("past")).drop("_run")
 
 
-def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 2) -> DataFrame:
+def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = 2,
+                passage_words: int = 50) -> DataFrame:
     """``_row`` (all columns of ``docs``), ``n_lines``, ``n_removed``, ``n_runs`` and the remaining ``kept_text``.
 
-    A run of at least ``min_lines`` lines goes where an equal run starts
-    earlier, in order of document id and line; within one document too.  The
-    runs may overlap.  A null text stays null; a text whose lines all go
+    A run of at least ``min_lines`` lines, or a line of at least
+    ``passage_words`` words, goes where an equal one starts earlier, in order of
+    document id and line; within one document too.  The runs may overlap.  A null text stays null; a text whose lines all go
     becomes empty, and its row stays.  Rows equal in id and text count as one
     document and lose the same lines; a null id sorts first.
     """
@@ -69,7 +81,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     lines = (docs.where(text.isNotNull())
              .select(key.alias("doc"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
              .select(F.struct("doc", F.col("number").alias("line")).alias("at"), "line"))
-    found = repeated_runs(lines, min_lines).groupBy("doc").agg(
+    found = repeated_runs(lines, min_lines, passage_words).groupBy("doc").agg(
         F.sort_array(F.collect_list(F.struct("first", "past"))).alias("_runs"))
     found = stored(found, "line-runs").select(F.col("doc.id").alias("_id"), F.col("doc.text").alias("_hash"), "_runs")
     rows = docs.select(packed(docs), F.col(id_col).alias("_key"), text.alias("_text"), F.xxhash64(text).alias("_h"))
@@ -90,8 +102,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          min_lines: int = 2) -> DataFrame:
+                          min_lines: int = 2, passage_words: int = 50) -> DataFrame:
     """The documents, columns unchanged, with ``text_col`` reduced to the remaining lines."""
-    done = dedup_lines(docs, id_col, text_col, min_lines)
+    done = dedup_lines(docs, id_col, text_col, min_lines, passage_words)
     return done.select(*[F.col("kept_text").alias(c) if c == text_col else F.col(f"_row.`{c}`").alias(c)
                          for c in docs.columns])

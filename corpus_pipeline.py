@@ -20,8 +20,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Delete runs of two or more lines that an earlier place holds."""
-    return line_dedup.remove_repeated_lines(docs, min_lines=2)
+    """Delete runs of two or more lines, and single lines of 50 or more words, that an earlier place holds."""
+    return line_dedup.remove_repeated_lines(docs, min_lines=2, passage_words=50)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

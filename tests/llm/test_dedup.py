@@ -119,6 +119,15 @@ def test_repeated_lines_match_brute_force(spark):
         assert got.pop(90) is None and got == expected
 
 
+def test_long_line_between_different_lines_goes(spark):
+    long, short = " ".join(prose(1, 50).split()), " ".join(prose(2, 49).split())
+    docs = [(1, f"a\n{long}\nb\n{short}"), (2, f"c\n{long}\nd\n{short}\ne"), (3, long), (4, f"{long}\n{short}\ne\nf"),
+            (5, f"g\n{long}\n{long}\nh")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r[0]: r[1:] for r in line_dedup.dedup_lines(df).select("_row.doc_id", "n_removed", "n_runs", "kept_text").collect()}
+    assert got == {1: (0, 0, docs[0][1]), 2: (1, 1, f"c\nd\n{short}\ne"), 3: (1, 1, ""), 4: (3, 1, "f"), 5: (2, 1, "g\nh")}
+
+
 def test_line_dedup_keeps_rows_and_columns(spark):
     df, _ = odd_documents(spark)
     kept = line_dedup.remove_repeated_lines(df)
