@@ -1,4 +1,4 @@
-"""Quality rules per document, tightened for hosts whose documents often fail them.
+"""Quality rules per document, relaxed for hosts whose documents seldom fail them.
 
 Every document is measured once.  Failures are counted per host, each host's
 failure rate is shrunk towards the corpus rate with a beta prior fitted to all
@@ -85,8 +85,10 @@ def any_rule_failed() -> Column:
             | (F.col("word_chars") < 2 * F.col("n_words")) | (F.col("word_chars") > 20 * F.col("n_words")))
 
 
-def host_verdicts(measured: DataFrame, max_failure_rate: float = 0.5) -> DataFrame:
-    """Per host: documents, failures, shrunk failure rate and whether the host is rejected.
+def host_verdicts(measured: DataFrame, trusted_share: float = 0.5) -> DataFrame:
+    """Per host: documents, failures, shrunk failure rate and whether the host is trusted.
+
+    A host is trusted if its rate is below ``trusted_share`` of the corpus' rate.
 
     The beta prior's mean is the corpus failure rate; its weight comes from
     how far the hosts' rates spread beyond what chance alone explains.
@@ -104,23 +106,23 @@ def host_verdicts(measured: DataFrame, max_failure_rate: float = 0.5) -> DataFra
     between = max((spread - (total["hosts"] - 1) * chance) / room, 0.0) if room > 0 else 0.0
     weight = min(max(chance / between - 1, 1.0), 1e6) if between > 0 else 1e6
     rate = (F.col("failures") + weight * mean) / (F.col("docs") + weight)
-    return hosts.select("*", rate.alias("failure_rate"), (rate > max_failure_rate).alias("rejected"))
+    return hosts.select("*", rate.alias("failure_rate"), (rate < trusted_share * mean).alias("trusted"))
 
 
-def judge_documents(measured: DataFrame, max_failure_rate: float = 0.5) -> DataFrame:
+def judge_documents(measured: DataFrame, trusted_share: float = 0.5) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to measured documents.
 
-    Documents failing a base rule go everywhere.  On a rejected host, one that
-    fails any other rule goes as well; clean documents stay on every host.
+    Documents failing a base rule go everywhere.  One that fails any other rule
+    goes as well, unless its host is trusted; clean documents stay on every host.
     """
-    rejected = host_verdicts(measured, max_failure_rate).where("rejected").select("_host", "rejected")
-    return (measured.join(stored(rejected, "rejected-hosts"), "_host", "left")
+    trusted = host_verdicts(measured, trusted_share).where("trusted").select("_host", "trusted")
+    return (measured.join(stored(trusted, "trusted-hosts"), "_host", "left")
             .withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & ~(F.col("rejected").isNotNull() & any_rule_failed())))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("trusted").isNotNull() | ~any_rule_failed())))
 
 
 def filter_quality(docs: DataFrame, text_col: str = "text", host_col: str = "source",
-                   max_failure_rate: float = 0.5) -> DataFrame:
+                   trusted_share: float = 0.5) -> DataFrame:
     """The documents that pass, with their columns unchanged."""
     measured = stored(measure_quality(docs, text_col, host_col), "measured-documents")
-    return judge_documents(measured, max_failure_rate).where("kept").select("_row.*")
+    return judge_documents(measured, trusted_share).where("kept").select("_row.*")

@@ -39,6 +39,16 @@ def test_bad_host_loses_doubtful_documents_only(spark):
     assert quality_rules.filter_quality(df.limit(0)).count() == 0
 
 
+def test_doubtful_documents_stay_on_clearly_better_hosts_only(spark):
+    symbols = " ".join(w + "#" for w in prose(5, 40).split())
+    # A tenth to a fifth of the usual hosts' documents is doubtful, and one in a hundred of the better host's.
+    rows = [(1000 * h + i, symbols if i < 10 + 2 * h else prose(i, 40), f"host{h}") for h in range(6) for i in range(100)]
+    rows += [(9000 + i, symbols if i < 1 else prose(i, 40), "better") for i in range(100)]
+    kept = {r["doc_id"] for r in quality_rules.filter_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert kept == {i for i, text, _ in rows if text != symbols} | {9000}
+
+
 def test_classifier_learns_without_labels(spark):
     rows = [(i, prose(i, 60)) for i in range(200)]
     rows += [(1000 + i, " ".join(w + "%%%" for w in prose(1000 + i, 60).split())) for i in range(40)]
