@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basketlens.llm.license_texts import NOTICES, PHRASES
 
 GRAM = 3
+DOC = ["id", "text", "n_words"]
 
 
 def license_words(text: Column) -> Column:
@@ -40,16 +41,9 @@ def template_grams(spark: SparkSession, phrases: Mapping[str, str], notices: Map
                         F.posexplode(_grams(F.col("words"))).alias("place", "gram"))
 
 
-def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
-                  min_cover: float = 0.8, max_shift: int = 3) -> DataFrame:
-    """One row per document: its licence phrases and notices.
-
-    ``n_base``, ``first_word`` and ``last_word`` count and place the exact
-    phrases (of at least three words); ``labels`` adds notices found with at
-    least ``min_cover`` of their words, and ``score`` is the best cover of any
-    find.  Null texts count as empty.  Repeated rows are scanned together and each returned.
-    """
+def _scan(docs: DataFrame, id_col: str, text_col: str, phrases: Mapping[str, str], notices: Mapping[str, str],
+          min_cover: float, max_shift: int) -> DataFrame:
+    """Every merged span of votes, whether it is ``found``, and one row without a label per document."""
     places = template_grams(docs.sparkSession, phrases, notices)
     # A row without place or label keeps every document, whatever it matches.
     every = places.sparkSession.range(1).select(
@@ -63,30 +57,57 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                         F.posexplode(F.concat(F.array(F.lit(0).cast("bigint")), _grams(F.col("words"))))
                         .alias("at", "gram")).withColumn("first", F.col("at") == 0)
     hits = runs.join(F.broadcast(places), ["gram", "first"])
-    doc = ["id", "text", "n_words"]
     start = F.col("at") - 1 - F.col("place")
-    diagonals = (hits.groupBy(*doc, "label", "exact", "size", start.alias("diagonal"))
+    diagonals = (hits.groupBy(*DOC, "label", "exact", "size", start.alias("diagonal"))
                  .agg(F.count_distinct("place").alias("votes"), F.min("at").alias("low"), F.max("at").alias("high"),
                       F.count("*").alias("hits")))
-    near = Window.partitionBy(*doc, "label", "exact").orderBy("diagonal")
+    near = Window.partitionBy(*DOC, "label", "exact").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(near) > max_shift)
     merged = (diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("span", F.sum("apart").over(near))
-              .groupBy(*doc, "label", "exact", "size", "span")
+              .groupBy(*DOC, "label", "exact", "size", "span")
               .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.count("*").alias("diagonals"),
-                   F.sum("hits").alias("hits"),
+                   F.sum("hits").alias("hits"), F.min("low").alias("low"),
                    (F.max("high") - F.min("low") + GRAM).alias("length")))
     # Each diagonal's run of votes covers two words more than it has votes.
     cover = F.least(F.lit(1.0), (F.col("votes") + (GRAM - 1) * F.col("diagonals")) / F.col("size"))
     exact = F.col("exact") & (F.col("votes") == F.col("size") - GRAM + 1)
     fuzzy = ~F.col("exact") & (cover >= min_cover) & (F.col("length") <= 1.5 * F.col("size"))
-    found = merged.withColumn("base", exact).withColumn("found", exact | fuzzy).withColumn("cover", cover)
+    return merged.withColumn("base", exact).withColumn("found", exact | fuzzy).withColumn("cover", cover)
+
+
+def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
+                  min_cover: float = 0.8, max_shift: int = 3) -> DataFrame:
+    """One row per licence phrase or notice found: where it stands and how much of it.
+
+    ``exact`` tells phrases from notices; the find covers ``length`` words from
+    word ``start`` on, and ``cover`` of the template's words.  Rows equal in id
+    and text count as one document.
+    """
+    spans = _scan(docs, id_col, text_col, phrases, notices, min_cover, max_shift)
+    return spans.where(F.col("found") & F.col("label").isNotNull()).select(
+        F.col("id").alias(id_col), "label", "exact", (F.col("low") - 1).cast("bigint").alias("start"),
+        F.col("length").cast("bigint").alias("length"), "cover")
+
+
+def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
+                  min_cover: float = 0.8, max_shift: int = 3) -> DataFrame:
+    """One row per document: its licence phrases and notices, summed up from their spans.
+
+    ``n_base``, ``first_word`` and ``last_word`` count and place the exact
+    phrases (of at least three words); ``labels`` adds notices found with at
+    least ``min_cover`` of their words, and ``score`` is the best cover of any
+    find.  Null texts count as empty.  Repeated rows are scanned together and each returned.
+    """
+    found = _scan(docs, id_col, text_col, phrases, notices, min_cover, max_shift)
     base, label = F.col("base"), F.col("label")
 
     def joined(condition: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_set(F.when(condition, label))), ",")
 
-    scanned = found.groupBy(*doc).agg(
+    scanned = found.groupBy(*DOC).agg(
         # Each of the document's rows met the row without a label once.
         F.max(F.when(label.isNull(), F.col("hits"))).alias("copies"),
         F.count_if(base).alias("n_base"),

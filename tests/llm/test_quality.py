@@ -63,6 +63,16 @@ def test_classifier_learns_without_labels(spark):
     assert nothing.select(weak_quality.score_quality(nothing, weak_quality.train(nothing, slots=64))).count() == 0
 
 
+def test_every_license_find_has_its_place(spark):
+    size = len(re.findall("[a-z0-9]+", NOTICES["mit"].lower()))
+    text = f"one two {NOTICES['mit']} {'word ' * 40} {NOTICES['mit']} end"
+    df = spark.createDataFrame([(1, text), (2, "a b under the mit license"), (3, None)], "doc_id long, text string")
+    spans = licenses.license_spans(df).collect()
+    assert sorted((r["start"], r["length"], r["cover"]) for r in spans if not r["exact"]) == [
+        (2, size, 1.0), (size + 42, size, 1.0)]
+    assert [(r["label"], r["start"]) for r in spans if r["doc_id"] == 2] == [("mit", 2)]
+
+
 def test_license_phrases_and_notices(spark):
     notice = " ".join(NOTICES["mit"].split())
     changed = notice.replace("free of charge", "entirely free of any charge").replace("publish, ", "")
