@@ -10,7 +10,7 @@ sum, finds the fullest way to fill it; those pieces are removed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.common import stored
 
-# Pieces that are packed together; more would save at most part of one sequence each.
+# Pieces that are packed together.
 GROUP_PIECES = 10_000
-# Ids of sequences packed from several pieces start here; lower ones are single full pieces.
-PACKED = 1 << 56
 # How the byte-level vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -131,22 +129,33 @@ def pack_pieces(pieces: DataFrame, length: int) -> DataFrame:
 
     Sequences hold up to ``length`` tokens without gaps.  Pieces are packed by
     their lengths alone, in groups of about ``GROUP_PIECES`` drawn by a hash, so the
-    work spreads over the cluster at a cost of part of one sequence a group.
+    work spreads over the cluster.  The pieces of each group's emptiest sequences
+    are packed again with those of other groups, until one group is left.
     """
-    def packs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packs(batches: Iterator[pd.DataFrame], turn: int, last: bool) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches) or [pd.DataFrame({"length": []})], ignore_index=True)
         if len(rows):
             # The same order in every attempt, so that a repeated task gives the same sequences.
             rows = rows.sort_values(["length", "_key"], ignore_index=True)
             bins, offsets = minimum_slack_bins(rows["length"].to_numpy(), length)
-            first = PACKED + (TaskContext.get().partitionId() << 32)
-            yield pd.DataFrame({"_key": rows["_key"], "sequence_id": first + bins, "offset": offsets})
+            filled = np.bincount(bins, rows["length"])
+            # At most a tenth of the sequences, so that every turn is much smaller than the one before.
+            again = (filled < length) & (np.argsort(np.argsort(filled, kind="stable")) <= len(filled) // 10) & (not last)
+            # Lower ids are those of full pieces.
+            first = (turn << 56) + (TaskContext.get().partitionId() << 32)
+            yield rows.assign(sequence_id=first + bins, offset=offsets, again=again[bins])
 
     pieces = stored(pieces.withColumn("_key", F.monotonically_increasing_id()), "token-pieces")
     full, short = pieces.where(F.col("length") == length), pieces.where(F.col("length") < length)
-    groups = short.count() // GROUP_PIECES + 1
-    places = stored(short.select("_key", "length").repartition(groups, F.xxhash64("_key"))
-                    .mapInPandas(packs, "_key bigint, sequence_id bigint, offset bigint"), "piece-places")
+    left, groups, turn, places = short.select("_key", "length"), short.count() // GROUP_PIECES + 1, 1, None
+    while groups:
+        placed = stored(left.repartition(groups, F.xxhash64("_key")).mapInPandas(
+            partial(packs, turn=turn, last=groups == 1),
+            "_key bigint, length bigint, sequence_id bigint, offset bigint, again boolean"), "piece-places")
+        done = placed.where(~F.col("again")).select("_key", "sequence_id", "offset")
+        places = places.union(done) if places else done
+        left = placed.where("again").select("_key", "length")
+        groups, turn = min(left.count() // GROUP_PIECES + 1, groups - 1), turn + 1
     alone = full.withColumn("sequence_id", F.col("_key")).withColumn("offset", F.lit(0).cast("bigint"))
     return alone.unionByName(short.join(places, "_key")).drop("_key")
 

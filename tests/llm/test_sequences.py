@@ -52,6 +52,18 @@ def test_sequences_hold_the_documents_tokens(spark):
     assert tokens == {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0] for r in rows}
 
 
+def test_groups_share_their_last_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    lengths = np.random.default_rng(1).integers(1, 60, 2000).tolist()
+    df = spark.createDataFrame(list(enumerate(lengths)), "id long, length long")
+    got = packing.pack_pieces(df, 128).collect()
+    filled = Counter()
+    for r in got:
+        filled[r["sequence_id"]] += r["length"]
+    assert sorted((r["id"], r["length"]) for r in got) == list(enumerate(lengths)) and max(filled.values()) <= 128
+    assert len(filled) <= sum(lengths) // 128 + 2
+
+
 def test_fullest_combination():
     counts = np.bincount([3, 3, 5, 9], minlength=20)
     assert sorted(packing.fullest(11, counts)) == [3, 3, 5]
