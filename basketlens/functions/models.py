@@ -90,9 +90,29 @@ def _tail_series(A: pd.Series, B: pd.Series, c: pd.Series, z: pd.Series, k: pd.S
     return pd.Series(np.where(ok, total, np.nan))
 
 
-def expected_purchases(x, tx, T, t, r, alpha, a, b) -> Column:
+def dropout_log_odds(x, tx, T, r, alpha, a, b) -> Column:
+    """ln of the odds that a customer with x > 0 purchases has stopped buying.
+
+    Odds of customers with thousands of purchases leave the range of a double,
+    their logarithm does not.
+    """
+    x, tx, T = as_col(x), as_col(tx), as_col(T)
+    r, alpha, a, b = as_col(r), as_col(alpha), as_col(a), as_col(b)
+    return F.log(a / (b + x - 1)) + (r + x) * (F.log(alpha + T) - F.log(alpha + tx))
+
+
+def churn_probability(x, tx, T, r, alpha, a, b) -> Column:
+    """Chance that a customer has stopped buying; 0 before the first purchase."""
+    log_odds = dropout_log_odds(x, tx, T, r, alpha, a, b)
+    return F.when(as_col(x) > 0, F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds))).otherwise(F.lit(0.0))
+
+
+def expected_purchases(x, tx, T, t, r, alpha, a, b, if_active: bool = False) -> Column:
     """Expected number of purchases in the next t weeks (BG/NBD conditional expectation).
 
+    With ``if_active`` the customer is taken to be buying still, which leaves
+    out the denominator D below.
+
     Uses Euler's transformation, E = c/(a-1) [1 - (1-z)^(a-1) 2F1(a+b-1-r, a-1; c; z)] / D,
     with z = t/(α+T+t), c = a+b+x-1 and D = 1 + 1{x>0} a/(b+x-1) ((α+T)/(α+tx))^(r+x).
     Writing 2F1 = 1 + (a-1) G removes the removable singularity at a = 1:
@@ -112,31 +132,38 @@ def expected_purchases(x, tx, T, t, r, alpha, a, b) -> Column:
     first = F.when(B == 0, -log_one_minus_z).otherwise(-F.expm1(B * log_one_minus_z) / B)
     series = _tail_series(A, B, c, z, a - r - x - 2)
     numerator = c * (first - F.exp(B * log_one_minus_z) * series)
+    if if_active:
+        return F.when(t <= 0, F.lit(0.0)).otherwise(numerator)
     ratio_term = F.when(x > 0, a / (b + x - 1) * F.exp((r + x) * (F.log(alpha + T) - F.log(alpha + tx)))) \
         .otherwise(F.lit(0.0))
     return F.when(t <= 0, F.lit(0.0)).otherwise(numerator / (F.lit(1.0) + ratio_term))
 
 
+def monthly_purchases(x, tx, T, purchase_params, months: int, weeks_per_month: float = WEEKS_PER_MONTH,
+                      if_active: bool = False) -> list[Column]:
+    """Expected purchases within each of the next ``months`` months."""
+    until = [F.lit(0.0)] + [expected_purchases(x, tx, T, i * weeks_per_month, *purchase_params, if_active=if_active)
+                            for i in range(1, months + 1)]
+    return [later - earlier for earlier, later in zip(until, until[1:])]
+
+
 def lifetime_values(x, tx, T, m, purchase_params, spend_params, months=(1, 6, 12),
-                    discount_rate: float = 0.01, weeks_per_month: float = WEEKS_PER_MONTH) -> dict[int, Column]:
+                    discount_rate: float = 0.01, weeks_per_month: float = WEEKS_PER_MONTH,
+                    if_active: bool = False) -> dict[int, Column]:
     """Discounted expected revenue over each horizon in ``months``.
 
     clv_k = Σ_{i=1..k} S (E(w i) - E(w (i-1))) / (1+d)^i with S the expected
     spend and E the expected purchases; every horizon reads one array of
     monthly expectations, so the series are evaluated once per month.
     """
-    r, alpha, a, b = purchase_params
-    p, q, v = spend_params
     x, tx, T, m = as_col(x), as_col(tx), as_col(T), as_col(m)
-    spend = expected_spend(x, m, p, q, v)
-    horizon = max(months)
+    spend = expected_spend(x, m, *spend_params)
     # One forecast per month boundary, shared by every horizon.
-    monthly = [F.lit(0.0)] + [expected_purchases(x, tx, T, float(i) * weeks_per_month, r, alpha, a, b)
-                              for i in range(1, horizon + 1)]
+    monthly = monthly_purchases(x, tx, T, purchase_params, max(months), weeks_per_month, if_active)
     out = {}
     for k in months:
         total = F.lit(0.0)
         for i in range(1, k + 1):
-            total = total + (monthly[i] - monthly[i - 1]) / F.lit((1.0 + discount_rate) ** i)
+            total = total + monthly[i - 1] / F.lit((1.0 + discount_rate) ** i)
         out[k] = F.when(spend.isNotNull(), spend * total)
     return out

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.dates import elapsed_days
+from basketlens.operators import cancellations
 from basketlens.operators import cleaning as C
+from basketlens.operators.baskets import product_partners
 from basketlens.operators.profiling import duplicate_report, present
 from basketlens.plans.sql_common import COMPLETE_LINES_SQL
 from basketlens.session import scratch_path
@@ -47,6 +49,16 @@ SELECT invoice, stock_code, description, quantity, invoice_date,
 FROM invoice_lines WHERE invoice IS NULL OR NOT contains(invoice, 'C')"""
 
 
+def remove_cancelled_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase lines that no later cancellation took back."""
+    return cancellations.remove_cancelled_purchases(_lines(spark, tables_dir))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    """The products to offer with each product: those that share its invoices most often beyond chance."""
+    return product_partners(C.drop_cancellations(C.drop_incomplete(_lines(spark, tables_dir))), top)
+
+
 def market_lines(spark: SparkSession, tables_dir: str, country: str = C.DEFAULT_COUNTRY) -> DataFrame:
     """Lines of one country, matched exactly."""
     return C.filter_market(_lines(spark, tables_dir), country)

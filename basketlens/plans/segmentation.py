@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketlens import schema as S
 from basketlens.functions.dates import elapsed_days, ts_literal
 from basketlens.functions.rfm import label_segments, rfm_code
+from basketlens.operators import cohorts
 from basketlens.operators import rfm as R
 from basketlens.operators.cleaning import audience_ids, segment_members
 from basketlens.operators.positions import exact_positions
@@ -237,6 +238,22 @@ def month_starts(first: str, count: int) -> list[str]:
     return out
 
 
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month still buy, and for how much, in each later month."""
+    return cohorts.cohort_retention(R.clean_for_rfm(load(spark, tables_dir, "invoice_lines")))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH lines AS (SELECT customer_id, date_trunc('month', invoice_date) AS month, quantity * price AS revenue
+               FROM ({RFM_LINES_SQL})),
+first AS (SELECT customer_id, min(month) AS cohort FROM lines GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS size FROM first GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+  count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / any_value(size) AS retention,
+  sum(revenue) AS revenue
+FROM lines JOIN first USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, month"""
+
+
 def monthly_segment_counts(spark: SparkSession, tables_dir: str, first_month: str = "2023-01-01",
                            months: int = 24) -> DataFrame:
     """Customers per segment at every month start, re-segmenting on the lines before each date.

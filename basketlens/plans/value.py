@@ -11,6 +11,7 @@ from basketlens.functions.dates import ts_literal
 from basketlens.operators import lifetime as L
 from basketlens.operators import rfm as R
 from basketlens.operators import scoring as SC
+from basketlens.operators import workbook as W
 from basketlens.operators.cleaning import DEFAULT_COUNTRY
 from basketlens.operators.fitting import PurchaseModel, SpendModel, fit_purchase, fit_spend
 from basketlens.session import scratch_path
@@ -38,17 +39,26 @@ def score_customer_values(spark: SparkSession, tables_dir: str, as_of: str = DEF
     return score_summary(summary).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def fitted_customers(lines: DataFrame, as_of: str = DEFAULT_AS_OF, country: str = DEFAULT_COUNTRY,
+                     purchase_penalty: float = 0.001,
+                     spend_penalty: float = 0.01) -> tuple[DataFrame, PurchaseModel, SpendModel]:
+    """The repeat customers of one country with both models fitted to them.
+
+    The summary is written once to the shared checkpoint storage, from where
+    the fits and later forecasts read it.
+    """
+    summary = sinks.stored(L.lifetime_summary(lines, as_of, country), "customer-summary")
+    return summary, fit_purchase(summary, purchase_penalty)[()], fit_spend(summary, spend_penalty)[()]
+
+
 def customer_value(lines: DataFrame, as_of: str = DEFAULT_AS_OF, country: str = DEFAULT_COUNTRY,
                    months: int = 12, purchase_penalty: float = 0.001, spend_penalty: float = 0.01,
                    model_path: str | None = None) -> tuple[DataFrame, PurchaseModel, SpendModel]:
     """Invoice lines to fitted models and the tiered value table.
 
-    The customer summary is persisted once and read by both fits and the
-    scoring; with ``model_path`` the two models are saved under it.
+    With ``model_path`` the two models are saved under it.
     """
-    summary = L.lifetime_summary(lines, as_of, country).persist(StorageLevel.MEMORY_AND_DISK)
-    purchase = fit_purchase(summary, purchase_penalty)[()]
-    spend = fit_spend(summary, spend_penalty)[()]
+    summary, purchase, spend = fitted_customers(lines, as_of, country, purchase_penalty, spend_penalty)
     if model_path:
         purchase.save(lines.sparkSession, f"{model_path}/purchase")
         spend.save(lines.sparkSession, f"{model_path}/spend")
@@ -212,3 +222,28 @@ def campaign_audience_by_tier(spark: SparkSession, tables_dir: str, segment: str
     path = output_path or scratch_path(spark, "campaign-audience")
     sinks.write_list(audience, path)
     return spark.read.schema("customer_id bigint, clv double, monetary double").option("header", True).csv(path)
+
+
+def combined_customer_table(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-01 00:00:00",
+                            country: str = DEFAULT_COUNTRY, customer_table: str | None = None,
+                            quarantine_path: str | None = None) -> DataFrame:
+    """One customer table from shop lines and branch workbooks: RFM segment, 12-month value and value tier.
+
+    Copies of a shop line are dropped, and so are worksheet rows that fail
+    validation, which go to ``quarantine_path`` by reason.  A line found in both
+    sources counts twice.  Customers outside ``country``, or with one purchase,
+    have no value or tier.  The result replaces ``customer_table`` once complete;
+    both paths are by default fresh folders under the shared checkpoint root.
+    """
+    parsed = W.parse_sheet_rows(load(spark, tables_dir, "sheet_rows"))
+    W.rejected_rows(parsed).write.mode("append").partitionBy("reason").parquet(
+        quarantine_path or scratch_path(spark, "rejected-rows"))
+    shop = load(spark, tables_dir, "invoice_lines").select(*S.LINE_FIELDS).distinct()
+    lines = sinks.stored(shop.unionByName(W.valid_lines(parsed).select(*S.LINE_FIELDS)), "combined-lines")
+    values = customer_value(lines, as_of, country)[0].select("customer_id", "clv", F.col("segment").alias("value_tier"))
+    segments = R.rfm_segments(lines, as_of).select("customer_id", "recency", "frequency", "monetary", "rfm_score",
+                                                   "segment")
+    customer_table = customer_table or scratch_path(spark, "customers")
+    sinks.replace_table(segments.join(values, "customer_id", "left"), customer_table)
+    values.unpersist()
+    return sinks.read_table(spark, customer_table)
