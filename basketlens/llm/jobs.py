@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import (licenses, line_dedup, neighbours, packing, piece_coding, quality_rules, sharding,
-                            simhash, substring_dedup, weak_quality)
+                            simhash, spelling, substring_dedup, weak_quality)
 from basketlens.llm.common import read_table, stored
 
 
@@ -97,3 +97,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scorer = weak_quality.train(docs)
     return (docs.select("doc_id", weak_quality.score_quality(docs, scorer).alias("score"))
             .withColumn("kept", F.col("score") >= 0.5))
+
+
+def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every repeated word of seven letters or more, and the frequent word it is a variant of."""
+    words = spelling.corpus_words(read_table(spark, tables_dir, "documents"), min_letters=7)
+    return spelling.spelling_variants(words.where("n >= 2"), ratio=10)
