@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import (licenses, line_dedup, neighbours, packing, piece_coding, quality_rules, sharding,
+from basketlens.llm import (language_id, licenses, line_dedup, neighbours, packing, piece_coding, quality_rules, sharding,
                             simhash, spelling, substring_dedup, weak_quality)
 from basketlens.llm.common import read_table, stored
 
@@ -99,6 +99,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("kept", F.col("score") >= 0.5))
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(F.lit(2))
+    found = language_id.identify_language(docs, language_id.learn_languages(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every repeated word of seven letters or more, and the frequent word it is a variant of."""
     words = spelling.corpus_words(read_table(spark, tables_dir, "documents"), min_letters=7)
