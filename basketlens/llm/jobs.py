@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import (language_id, licenses, line_dedup, neighbours, packing, piece_coding, quality_rules, sharding,
+from basketlens.llm import (conversation_trie, language_id, licenses, line_dedup, neighbours, packing, piece_coding, quality_rules, sharding,
                             simhash, spelling, substring_dedup, weak_quality)
 from basketlens.llm.common import read_table, stored
 
@@ -108,6 +108,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def shared_conversation_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trie of all beginnings that conversations share within families of twenty, with subtree totals."""
+    turns = conversation_trie.conversation_turns(read_table(spark, tables_dir, "conversations"))
+    return conversation_trie.prefix_trie(conversation_trie.share_beginnings(stored(turns, "turns"), family=20, most=3))
+
+
 def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every repeated word of seven letters or more, and the frequent word it is a variant of."""
     words = spelling.corpus_words(read_table(spark, tables_dir, "documents"), min_letters=7)
