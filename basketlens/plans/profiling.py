@@ -9,6 +9,7 @@ from basketlens.operators import cleaning as C
 from basketlens.operators import profiling as P
 from basketlens.operators.lifetime import lifetime_clean_lines
 from basketlens.plans.sql_common import COMPLETE_LINES_SQL
+from basketlens.session import scratch_path
 from basketlens.sources.files import load
 
 LINE_NUMERIC = ["quantity", "price", "customer_id"]
@@ -154,9 +155,19 @@ n AS (SELECT row_number() OVER (ORDER BY {_LINE_ORDER_SQL}) AS row_number, * FRO
 SELECT * FROM n WHERE row_number > (SELECT count(*) FROM l) - 5"""
 
 
-def profile_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table check of the raw lines: per column type, counts and numeric quantiles."""
-    return P.profile_table(_lines(spark, tables_dir))
+def profile_invoice_lines(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """The table check of the raw lines: per column type, counts and numeric quantiles.
+
+    The report also holds the table's first and last rows.  Its three parts are
+    written as ``columns``, ``first_rows`` and ``last_rows`` under ``report_path``, by
+    default a fresh folder under the shared checkpoint root; ``columns`` is returned.
+    """
+    report_path = report_path or scratch_path(spark, "line-profile")
+    lines = _lines(spark, tables_dir)
+    parts = {"columns": P.profile_table(lines), "first_rows": P.first_rows(lines), "last_rows": P.last_rows(lines)}
+    for name, part in parts.items():
+        part.coalesce(1).write.mode("overwrite").parquet(f"{report_path}/{name}")
+    return spark.read.schema(parts["columns"].schema).parquet(f"{report_path}/columns")
 
 
 def _profile_sql(table: str, columns: list[tuple[str, str]], numeric: list[str]) -> str:

@@ -1,8 +1,7 @@
 """Database tables through Spark's JDBC source.
 
 Reads are split into ``num_partitions`` range queries on a numeric column, so
-every executor holds one connection and pulls one slice.  Writes replace a
-table through a staging table, so readers never see a half-written table.
+every executor holds one connection and pulls one slice.
 """
 
 from __future__ import annotations
@@ -30,10 +29,19 @@ def read_table(spark: SparkSession, url: str, table: str, properties: dict[str,
 
 
 def read_invoice_lines_table(spark: SparkSession, url: str, table: str, **kwargs) -> DataFrame:
-    """Invoice lines from a database table, checked against the declared schema."""
-    df = read_table(spark, url, table, **kwargs)
-    check_columns(df.schema, S.INVOICE_LINES, table)
-    return nan_to_null(df.select(*[F.col(f.name).cast(f.dataType) for f in S.INVOICE_LINES.fields]))
+    """Invoice lines from a database table, in the declared types."""
+    return typed_lines(read_table(spark, url, table, **kwargs), table)
+
+
+def typed_lines(rows: DataFrame, source: str) -> DataFrame:
+    """Cast the columns of ``rows`` to the declared types of invoice lines.
+
+    Databases store ids as INT or DECIMAL and times with a zone as often as not;
+    only a missing column, or a value that its type cannot hold, is an error.
+    """
+    typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in S.INVOICE_LINES.fields if f.name in rows.columns])
+    check_columns(typed.schema, S.INVOICE_LINES, source)
+    return nan_to_null(typed)
 
 
 def read_query(spark: SparkSession, url: str, sql: str, properties: dict[str, str] | None = None) -> DataFrame:
@@ -46,8 +54,8 @@ def read_query(spark: SparkSession, url: str, sql: str, properties: dict[str, st
 
 def preview(spark: SparkSession, url: str, table: str, n: int = 10,
             properties: dict[str, str] | None = None) -> DataFrame:
-    """n rows of a table; the limit is pushed into the database query."""
-    return read_table(spark, url, table, properties).limit(n)
+    """n rows of a table, limited by the database itself."""
+    return read_query(spark, url, f"SELECT * FROM {table} LIMIT {int(n)}", properties)
 
 
 def write_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,

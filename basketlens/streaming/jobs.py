@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketlens import schema as S
 from basketlens.operators import cleaning as C
 from basketlens.sources.files import nan_to_null
+from basketlens.sources.sinks import latest_version, read_table, replace_table
 
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -112,7 +113,7 @@ def daily_revenue(spark: SparkSession, source: str, result_table: str, checkpoin
 
     run_until_caught_up(line_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(add_sums), checkpoint)
     # A batch replayed after a failure may have written its sums twice.
-    sums = spark.read.parquet(result_table).dropDuplicates(["batch", "day"])
+    sums = spark.read.parquet(f"{result_table}/changes").dropDuplicates(["batch", "day"])
     return sums.groupBy("day").agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue"),
                                    F.sum("late_lines").alias("late_lines"))
 
@@ -126,14 +127,31 @@ def append_changes(rows: DataFrame, batch_id: int, table: str) -> None:
     The numbers count up as long as the stream keeps its checkpoint, so a table
     belongs to one checkpoint.
     """
-    rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
+    rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{table}/changes")
 
 
-def newest_rows(spark: SparkSession, table: str, key: str) -> DataFrame:
-    """The last row that ``append_changes`` wrote for each key; a batch written twice does no harm."""
-    changes = spark.read.parquet(table)
+def newest_rows(spark: SparkSession, table: str, key: str, compact_after: int = 50) -> DataFrame:
+    """The last row that ``append_changes`` wrote for each key; a batch written twice does no harm.
+
+    Once ``compact_after`` batches have come since the last snapshot, the newest rows
+    become the next one.  Reading combines the snapshot with the changes after it;
+    older changes are skipped by their files' statistics.
+    """
+    changes = spark.read.parquet(f"{table}/changes")
+    snapshot = f"{table}/snapshot"
+    if latest_version(spark, snapshot) is None:
+        since, rows = -1, changes
+    else:
+        stored = read_table(spark, snapshot)
+        since = stored.agg(F.max("batch")).first()[0]
+        rows = changes.where(F.col("batch") > since).unionByName(stored)
     values = F.struct(*[c for c in changes.columns if c not in (key, "batch")])
-    return changes.groupBy(key).agg(F.max_by(values, "batch").alias("row")).select(key, "row.*")
+    newest = rows.groupBy(key).agg(F.max_by(values, "batch").alias("row"), F.max("batch").alias("batch"))
+    last = changes.agg(F.max("batch")).first()[0]
+    if last is not None and last - since >= compact_after:
+        replace_table(newest.select(key, "row.*", F.lit(last).alias("batch")), snapshot)
+        return read_table(spark, snapshot).drop("batch")
+    return newest.select(key, "row.*")
 
 
 def _customer_aggregate(stream: DataFrame, with_first: bool) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlens import schema as S
 from basketlens.operators import rfm as R
-from basketlens.streaming import jobs
+from basketlens.streaming import jobs, workbooks
 
 T0 = dt.datetime(2024, 3, 1, 10, 0)
 
@@ -100,3 +100,29 @@ def test_daily_revenue_counts_late_rows(spark, scratch, arrivals):
     assert got[day0]["revenue"] == pytest.approx(10 + 10 + 3 + 3)
     assert got[day0 + dt.timedelta(days=1)]["lines"] == 1   # the cancellation is not used
     assert got[day0 + dt.timedelta(days=2)]["revenue"] == pytest.approx(6 + 1 + 4 + 6)
+
+
+def test_customer_table_is_compacted(spark, scratch):
+    for batch in range(7):
+        changes = spark.createDataFrame([(batch % 3, batch), (100 + batch, batch)], "customer_id long, spend long")
+        jobs.append_changes(changes, batch, scratch)
+        got = jobs.newest_rows(spark, scratch, "customer_id", compact_after=3).collect()
+        expected = {b % 3: b for b in range(batch + 1)} | {100 + b: b for b in range(batch + 1)}
+        assert {r["customer_id"]: r["spend"] for r in got} == expected and len(got) == len(expected)
+    assert spark.read.parquet(f"{scratch}/snapshot/versions/*").select("batch").distinct().count() == 2
+
+
+HEADER = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+GOOD = ["1", "85", "cup", "2", "2024-01-01 10:00:00", "1.5", "7", "EIRE"]
+
+
+@pytest.mark.parametrize("cells,valid,rejected", [([GOOD], 1, 0), ([["1", "85"]], 0, 1), ([GOOD, ["1"]], 1, 1), ([], 0, 0)])
+def test_workbook_uploads(spark, scratch, cells, valid, rejected):
+    """Made-up sheets, among them some without valid or without rejected rows, in a workbook named by a number."""
+    rows = [("007", "a", i, c) for i, c in enumerate([HEADER, *cells], start=1)]
+    source, places = f"{scratch}/uploads", [f"{scratch}/{name}" for name in ("lines", "rejected", "ckpt")]
+    for _ in range(2):   # the second delivery adds nothing
+        spark.createDataFrame(rows, S.SHEET_ROWS).write.mode("append").parquet(source)
+        got = workbooks.ingest_workbooks(spark, source, *places).collect()
+        assert sum(r["reason"] is None for r in got) == valid and len(got) == valid + rejected
+        assert all(r["workbook"] == "007" for r in got)
