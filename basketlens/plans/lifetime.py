@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import lifetime as L
 from basketlens.operators import scoring as SC
 from basketlens.operators.cleaning import DEFAULT_COUNTRY
+from basketlens.operators.estimators import AverageSpendEstimator, LogLikelihoodEvaluator, PurchaseHistoryEstimator
 from basketlens.operators.fitting import fit_purchase, fit_spend
 from basketlens.plans.sql_common import COMPLETE_LINES_SQL
 from basketlens.session import scratch_path
+from basketlens.sources import sinks
 from basketlens.sources.files import load
 
 DEFAULT_AS_OF = L.DEFAULT_AS_OF
@@ -188,6 +193,30 @@ def fit_spend_model(spark: SparkSession, tables_dir: str, penalty: float = 0.01,
                                  "p double, q double, v double, customers bigint")
 
 
+def choose_model_penalties(spark: SparkSession, tables_dir: str, penalties: Sequence[float] = (0.0001, 0.001, 0.01, 0.1),
+                           folds: int = 5, model_path: str | None = None) -> DataFrame:
+    """How well each penalty's models predict customers they have not seen, and the penalty chosen.
+
+    A customer's fold is their id modulo ``folds``.  ``held_out_ll`` is the mean
+    log-likelihood of all customers under the models fitted without their fold.  The
+    two models fitted on all customers at the chosen penalties are saved under
+    ``model_path`` (by default a fresh folder under the shared checkpoint root) and
+    can be loaded as Spark ML models.  A fit that does not converge fails the job.
+    """
+    histories = sinks.stored(usable_histories(spark, tables_dir).withColumn(
+        "fold", F.pmod("customer_id", F.lit(folds)).cast("int")), "histories")
+    model_path, customers, rows = model_path or scratch_path(spark, "chosen-models"), histories.count(), []
+    for name, estimator in (("purchase", PurchaseHistoryEstimator()), ("spend", AverageSpendEstimator())):
+        grid = ParamGridBuilder().addGrid(estimator.penalty, sorted(penalties)).build()
+        search = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=LogLikelihoodEvaluator(),
+                                numFolds=folds, foldCol="fold").fit(histories)
+        search.bestModel.write().overwrite().save(f"{model_path}/{name}")
+        chosen = search.bestModel.getOrDefault("penalty")
+        rows += [(name, maps[estimator.penalty], float(ll) * folds / customers, maps[estimator.penalty] == chosen)
+                 for maps, ll in zip(grid, search.avgMetrics)]
+    return spark.createDataFrame(rows, "model string, penalty double, held_out_ll double, chosen boolean")
+
+
 def fit_models_by_market(spark: SparkSession, tables_dir: str, min_customers: int = 200,
                          purchase_penalty: float = 0.001, spend_penalty: float = 0.01) -> DataFrame:
     """Purchase and spend models per country with at least ``min_customers`` usable histories.

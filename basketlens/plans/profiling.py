@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import cleaning as C
 from basketlens.operators import profiling as P
+from basketlens.operators.incremental import monthly_profile, update_profiles
 from basketlens.operators.lifetime import lifetime_clean_lines
 from basketlens.plans.sql_common import COMPLETE_LINES_SQL
 from basketlens.session import scratch_path
@@ -170,6 +171,16 @@ def profile_invoice_lines(spark: SparkSession, tables_dir: str, report_path: str
     return spark.read.schema(parts["columns"].schema).parquet(f"{report_path}/columns")
 
 
+def incremental_line_profile(spark: SparkSession, tables_dir: str, profile_table: str | None = None) -> DataFrame:
+    """The table check after each month of arrivals, from stored profiles of the days.
+
+    Only lines that arrived since the last run with this ``profile_table`` are read; the
+    default is a fresh one under the shared checkpoint root.  Distinct counts and the
+    inner quantiles are estimates, all else is exact.
+    """
+    return monthly_profile(update_profiles(_lines(spark, tables_dir), profile_table or scratch_path(spark, "day-profiles")))
+
+
 def _profile_sql(table: str, columns: list[tuple[str, str]], numeric: list[str]) -> str:
     parts = []
     for i, (c, t) in enumerate(columns):

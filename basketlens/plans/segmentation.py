@@ -21,6 +21,7 @@ from basketlens.plans.sql_common import (RFM_LINES_SQL, rfm_metrics_sql, rfm_sco
                                          rfm_segmentation_sql, segment_case_sql)
 from basketlens.session import scratch_path
 from basketlens.sources.files import load
+from basketlens.sources.workbook_export import export_workbooks, read_exported_workbooks
 
 DEFAULT_AS_OF = R.DEFAULT_AS_OF
 
@@ -112,6 +113,19 @@ def segment_members_job(spark: SparkSession, tables_dir: str, segment: str = "ca
 SEGMENT_MEMBERS_SQL = f"SELECT * FROM ({RFM_SEGMENTATION_SQL}) WHERE segment = 'cant_loose'"
 
 
+def export_segment_workbooks(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                             export_path: str | None = None) -> DataFrame:
+    """Write every segment's customers as spreadsheet workbooks and return them as read back.
+
+    The workbooks replace the export at ``export_path``, by default a fresh folder under
+    the shared checkpoint root.
+    """
+    members = R.rfm_segments(load(spark, tables_dir, "invoice_lines"), as_of).select(*S.RFM_COLUMNS, "rfm_score", "segment")
+    export_path = export_path or scratch_path(spark, "segment-workbooks")
+    export_workbooks(members, export_path, split_by="segment", order_by="customer_id")
+    return read_exported_workbooks(spark, export_path, members.schema)
+
+
 def loyal_customer_audience(spark: SparkSession, tables_dir: str, segment: str = "loyal_customers",
                             as_of: str = DEFAULT_AS_OF, output_path: str | None = None) -> DataFrame:
     """Ids of one segment as a one-column list, written as CSV and read back.

@@ -55,20 +55,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _new_version() -> str:
+def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 def replace_table(df: DataFrame, table_path: str) -> str:
     """Replace the table at ``table_path`` with ``df``; returns the committed version."""
     spark = df.sparkSession
-    version = _new_version()
+    version = new_version()
     df.write.mode("errorifexists").parquet(f"{table_path}/versions/{version}")
     rows = spark.read.parquet(f"{table_path}/versions/{version}").count()
+    commit_version(spark, table_path, version, rows)
+    return version
+
+
+def commit_version(spark: SparkSession, table_path: str, version: str, rows: int | None = None) -> None:
+    """Make a completely written version the current one."""
     commit = spark.createDataFrame([(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), rows)],
                                    COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").json(f"{table_path}/commits")
-    return version
 
 
 def latest_version(spark: SparkSession, table_path: str) -> str | None:

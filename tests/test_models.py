@@ -4,9 +4,12 @@ import os
 import warnings
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.functions import models as M
-from basketlens.operators.fitting import PurchaseModel, SpendModel, fit_purchase, fit_spend
+from basketlens.operators.estimators import (AverageSpendEstimator, AverageSpendModel, PurchaseHistoryEstimator,
+                                             PurchaseHistoryModel)
+from basketlens.operators.fitting import FitNotConverged, PurchaseModel, SpendModel, fit_purchase, fit_spend
 from basketlens.plans import lifetime as LJ
 from tests import model_reference as ref
 from tests.conftest import data_dir
@@ -131,3 +134,33 @@ def test_models_save_and_load(spark, scratch):
     assert SpendModel.load(spark, os.path.join(scratch, "gg")) == s
     with pytest.raises(ValueError):
         SpendModel.load(spark, os.path.join(scratch, "bg"))
+
+
+def test_penalty_search(spark, histories, scratch):
+    """Each penalty is judged on customers that its fits have not seen; the winners are saved as ML models."""
+    pdf, usable = histories
+    penalties = (0.1, 0.001)
+    found = LJ.choose_model_penalties(spark, data_dir("sf0.01"), penalties, folds=2, model_path=scratch).toPandas()
+    fits = {"purchase": (fit_purchase, M.purchase_log_likelihood, ("frequency", "recency", "tenure"), PurchaseHistoryModel),
+            "spend": (fit_spend, M.spend_log_likelihood, ("frequency", "monetary"), AverageSpendModel)}
+    assert len(found) == 4
+    for name, (fit, loglik, columns, kind) in fits.items():
+        scores = {}
+        for penalty in penalties:
+            unseen = [usable.where(f"customer_id % 2 = {fold}").agg(F.sum(loglik(*columns, *fit(
+                usable.where(f"customer_id % 2 != {fold}"), penalty)[()].params))).first()[0] for fold in (0, 1)]
+            scores[penalty] = sum(unseen) / len(pdf)
+        rows = found[found["model"] == name].set_index("penalty")
+        assert rows["held_out_ll"].to_dict() == pytest.approx(scores, rel=1e-7)
+        best = max(scores, key=scores.get)
+        assert rows.index[rows["chosen"]].tolist() == [best]
+        model = kind.load(f"{scratch}/{name}")
+        assert model.values == pytest.approx(fit(usable, best)[()].params, rel=1e-6)
+        assert model.transform(usable).where("ll is null").count() == 0
+
+
+def test_failed_fit_is_reported(spark):
+    nobody = spark.createDataFrame([], "frequency long, recency double, tenure double, monetary double")
+    for estimator in (PurchaseHistoryEstimator(), AverageSpendEstimator(penalty=0.1)):
+        with pytest.raises(FitNotConverged):
+            estimator.fit(nobody)
