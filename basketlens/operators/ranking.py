@@ -110,7 +110,7 @@ def quantile_bins_many(df: DataFrame, specs: Sequence[BinSpec], k: int, key_cols
         tied_long = df.select(*group_cols, F.col(tie), F.explode(F.array(*[
             F.struct(F.lit(i).alias("_spec"), F.col(specs[i].value_col).cast("double").alias("_v"))
             for i in row_specs])).alias("_s")).select(*group_cols, tie, "_s._spec", "_s._v")
-        tied = (tied_long.join(tie_table, group_cols + ["_spec"])
+        tied = (_join_groups(tied_long, tie_table, group_cols + ["_spec"])
                 .filter(F.col("_v") == F.col("_tv")).select(*group_cols, "_spec", "_j", F.col(tie)))
         _, tie_found = select_positions(tied, tie, group_cols + ["_spec", "_j"], wanted)
         for (*group, i, j), at in tie_found.items():
@@ -140,7 +140,7 @@ def quantile_bins_many(df: DataFrame, specs: Sequence[BinSpec], k: int, key_cols
     if ungrouped:
         df = df.withColumn("_one", F.lit(0))
     how = "inner" if any(spec.on_duplicate_edges == "drop_group" for spec in specs) and dropped else "left"
-    joined = df.join(thresholds, join_cols, how)
+    joined = _join_groups(df, thresholds, join_cols, how)
     helper = ["_one"] if ungrouped else []
     for i, spec in enumerate(specs):
         value = F.col(spec.value_col).cast("double")
@@ -161,6 +161,13 @@ def quantile_bins_many(df: DataFrame, specs: Sequence[BinSpec], k: int, key_cols
     return joined.drop(*helper)
 
 
+def _join_groups(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a small table by its group keys, where null is a group of its own."""
+    renamed = table.withColumnsRenamed({k: f"_group_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys]
+    return df.join(renamed, same, how).drop(*[f"_group_{k}" for k in keys])
+
+
 def _schema_of(df: DataFrame, cols: Sequence[str]) -> list[str]:
     return [f"`{c}` {df.schema[c].dataType.simpleString()}" for c in cols]
 

@@ -1,21 +1,27 @@
 """Exact order statistics: the values at given positions of a column, per group.
 
-Equal values are counted first, so a value shared by a third of all rows is
-one row from then on.  The counts are ranked exactly in parallel ranges, and
-only the rows that cover a wanted position reach the driver.
+Two passes find them, neither of which sorts or shuffles rows.  The first keeps a
+quantile sketch per group, which tells within narrow bounds where each wanted
+value must lie.  The second counts exactly: what lies between those cells adds up to
+one number each, and only the values inside them reach the driver.  Where the
+sketch was wrong, or a cell holds too much, the part in question is searched again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.session import shuffle_partitions
-
 Key = tuple
 
+SKETCH_SIZE = 2048       # ranks within about 0.2 % of the rows
+GRID = 1000              # quantiles read from each sketch
+MARGIN = 4               # grid steps by which the bounds reach beyond its position
+FETCHED_ROWS = 20_000    # most rows of one cell whose values are fetched
+
 
 def select_positions(long: DataFrame, value_col: str, group_cols: Sequence[str],
                      positions: Callable[[int], Sequence[int]] | dict[Key, Sequence[int]],
@@ -28,44 +34,83 @@ def select_positions(long: DataFrame, value_col: str, group_cols: Sequence[str],
     rows.  Returns the row count per group and, per group and position, the
     value there and the number of rows with a strictly smaller value.
     """
-    spark = long.sparkSession
-    keys = list(group_cols) or ["_all"]
-    weight = F.sum(F.col(weight_col).cast("bigint")) if weight_col else F.count(F.lit(1))
-    present = long if group_cols else long.withColumn("_all", F.lit(0))
-    counted = (present.filter(F.col(value_col).isNotNull() & ~F.isnan(value_col))
-               .groupBy(*keys, F.col(value_col).cast("double").alias("_v")).agg(weight.alias("_c")).persist())
-    cached = [counted]
-    try:
-        totals = {tuple(r[k] for k in keys): r["_n"]
-                  for r in counted.groupBy(*keys).agg(F.sum("_c").alias("_n")).collect()}
-        wanted = ({k: positions(n) for k, n in totals.items()} if callable(positions)
-                  else {k: ps for k, ps in positions.items() if k in totals})
-        rows = [(*k, sorted({int(p) for p in ps if 0 <= p < totals[k]})) for k, ps in wanted.items()]
-        schema = [f"`{k}` {counted.schema[k].dataType.simpleString()}" for k in keys]
-        targets = spark.createDataFrame(rows, ", ".join(schema + ["_targets array<bigint>"]))
-        # The range's number must not change between its count and its use, so the ranges are kept.
-        ranged = (counted.repartitionByRange(shuffle_partitions(spark), *keys, "_v")
-                  .withColumn("_range", F.spark_partition_id()).persist())
-        cached.append(ranged)
-        up_to = Window.partitionBy(*keys, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-        before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = (ranged.groupBy(*keys, "_range").agg(F.sum("_c").alias("_sum"))
-                   .select(*keys, "_range", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")))
-        ranked = (ranged.withColumn("_within", F.sum("_c").over(up_to)).join(offsets, [*keys, "_range"])
-                  .withColumn("_pos", F.col("_offset") + F.col("_within")).join(targets, keys))
-        less = F.col("_pos") - F.col("_c")
-        covered = F.filter("_targets", lambda t: (t >= less) & (t < F.col("_pos")))
-        found: dict[Key, dict[int, tuple[float, int]]] = {}
-        for r in ranked.select(*keys, "_v", less.alias("_less"), F.explode(covered).alias("_t")).collect():
-            found.setdefault(tuple(r[k] for k in keys), {})[r["_t"]] = (r["_v"], r["_less"])
-    finally:
-        for df in cached:
-            df.unpersist()
+    value = F.col(value_col).cast("double")
+    weight = F.col(weight_col).cast("bigint") if weight_col else F.lit(1).cast("bigint")
+    rows = long.select(*group_cols, value.alias("_v"), weight.alias("_w")).where("_v is not null and not isnan(_v)")
+    totals, found = _search(rows, list(group_cols), positions)
     if not group_cols:
-        return {(): totals.get((0,), 0)}, {(): found.get((0,), {})}
+        return {(): totals.get((), 0)}, {(): found.get((), {})}
+    return totals, found
+
+
+def _same_group(keys: Sequence[str]) -> Column:
+    """Joins rows to a table whose key columns are named ``_k0``, ``_k1`` and so on; null equals null."""
+    return reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)], F.lit(True))
+
+
+def _search(rows: DataFrame, keys: list[str], positions) -> tuple[dict[Key, int], dict[Key, dict[int, tuple[float, int]]]]:
+    spark, types = rows.sparkSession, [f"_k{i} {rows.schema[k].dataType.simpleString()}" for i, k in enumerate(keys)]
+    ranks = F.expr(f"array({', '.join(f'{i / GRID}D' for i in range(GRID + 1))})")
+    sketched = rows.groupBy(*keys).agg(F.sum("_w").alias("n"), F.count(F.lit(1)).alias("rows"),
+                                       F.kll_sketch_agg_double("_v", F.lit(SKETCH_SIZE)).alias("sketch"))
+    stats = {tuple(r[:len(keys)]): r for r in sketched.where("n > 0").select(
+        *keys, "n", "rows", F.kll_sketch_get_quantile_double("sketch", ranks).alias("grid")).collect()}
+    totals = {key: r["n"] for key, r in stats.items()}
+    wanted = {key: sorted({int(p) for p in (positions(n) if callable(positions) else positions.get(key, ())) if 0 <= p < n})
+              for key, n in totals.items()}
+    cells = {key: _cells(stats[key]["grid"], stats[key]["rows"], totals[key], ps) for key, ps in wanted.items() if ps}
+    if not cells:
+        return totals, {}
+    table = spark.createDataFrame([(*key, *both) for key, both in cells.items()],
+                                  ", ".join([*types, "_bounds array<double>", "_fetch array<boolean>"]))
+    # A row equals the first bound that is not below it, or lies in the cell before that bound.
+    passed = [F.when(F.get("_bounds", F.lit(i)) < F.col("_v"), 1).otherwise(0)
+              for i in range(max(len(bounds) for bounds, _ in cells.values()))]
+    placed = rows.join(F.broadcast(table), _same_group(keys)).withColumn("_at", reduce(Column.__add__, passed))
+    shown = F.get("_fetch", F.col("_at")) | F.coalesce(F.get("_bounds", F.col("_at")) == F.col("_v"), F.lit(False))
+    counts: dict[Key, list] = {}
+    for r in placed.groupBy(*keys, "_at", F.when(shown, F.col("_v")).alias("_v")).agg(F.sum("_w")).collect():
+        counts.setdefault(tuple(r[:len(keys)]), []).append(r[len(keys):])
+
+    found: dict[Key, dict[int, tuple[float, int]]] = {}
+    open_parts = []   # (key, rows below, bound before, bound after, positions)
+    for key, parts in counts.items():
+        bounds, below, left = cells[key][0], 0, list(wanted[key])
+        for at, v, n in sorted(parts, key=lambda p: (p[0], p[1] is not None, p[1] or 0.0)):
+            here = [p for p in left if p < below + n]
+            left = left[len(here):]
+            if v is not None:
+                found.setdefault(key, {}).update({p: (v, below) for p in here})
+            elif here:
+                open_parts.append((key, below, bounds[at - 1] if at else None, bounds[at] if at < len(bounds) else None, here))
+            below += n
+    if open_parts:
+        part = f"_part{len(keys)}"
+        table = spark.createDataFrame([(*key, i, before, after) for i, (key, _, before, after, _) in enumerate(open_parts)],
+                                      ", ".join([*types, f"{part} int", "_before double", "_after double"]))
+        within = ((F.col("_before").isNull() | (F.col("_v") > F.col("_before")))
+                  & (F.col("_after").isNull() | (F.col("_v") < F.col("_after"))))
+        rest = rows.join(F.broadcast(table), _same_group(keys) & within).select(*keys, part, "_v", "_w")
+        _, deeper = _search(rest, [*keys, part], {(*key, i): [p - below for p in ps]
+                                                  for i, (key, below, _, _, ps) in enumerate(open_parts)})
+        for (*key, i), values in deeper.items():
+            below = open_parts[i][1]
+            found.setdefault(tuple(key), {}).update({p + below: (v, less + below) for p, (v, less) in values.items()})
     return totals, found
 
 
+def _cells(grid: Sequence[float], rows: int, n: int, positions: Sequence[int]) -> tuple[list[float], list[bool]]:
+    """Bounds around the wanted positions, and for the cell before each bound and the last whether to fetch its values."""
+    ranges = [(max(0, p * GRID // n - MARGIN), min(GRID, p * GRID // n + 1 + MARGIN)) for p in positions]
+    steps = sorted({step for ends in ranges for step in ends})
+    bounds, fetch = [grid[steps[0]]], [False]
+    for start, stop in zip(steps, steps[1:]):
+        if grid[stop] > bounds[-1]:
+            bounds.append(grid[stop])
+            fetch.append(any(a <= start < b for a, b in ranges) and (stop - start) * rows <= FETCHED_ROWS * GRID)
+    return bounds, [*fetch, False]
+
+
 def edge_positions(n: int, k: int) -> list[int]:
     """Positions read by the k+1 interpolated quantile edges at i/k."""
     out = set()

@@ -218,3 +218,29 @@ def test_selected_positions_per_group(spark):
     for i, p in enumerate(probs):
         assert by_column["value"][f"p{i}"] == pytest.approx(float(np.quantile(everything, p)), rel=1e-12)
         assert by_column["id"][f"p{i}"] == pytest.approx(float(np.quantile(np.arange(1, 253), p)), rel=1e-12)
+
+
+@pytest.mark.parametrize("grid,fetched", [(1000, 20_000), (7, 3), (50, 0)])
+def test_positions_with_small_brackets(spark, monkeypatch, grid, fetched):
+    """Coarse sketches and brackets that may show few values make the search look again, also among ties."""
+    monkeypatch.setattr(selection, "GRID", grid)
+    monkeypatch.setattr(selection, "FETCHED_ROWS", fetched)
+    monkeypatch.setattr(selection, "MARGIN", 0)
+    monkeypatch.setattr(selection, "SKETCH_SIZE", 16)
+    rng = np.random.default_rng(5)
+    values = np.concatenate([np.full(700, 2.0), np.full(400, 3.0), rng.normal(2.5, 1, 900), rng.integers(0, 9, 500)])
+    groups = [None if i % 3 else "a" for i in range(len(values))]
+    df = spark.createDataFrame(list(zip(groups, map(float, values))), "grp string, v double").repartition(5)
+    counts, found = selection.select_positions(df, "v", ["grp"], lambda n: range(0, n, n // 11))
+    for group in ("a", None):
+        ordered = np.sort([v for v, g in zip(values, groups) if g == group])
+        assert counts[(group,)] == len(ordered)
+        assert found[(group,)] == {p: (ordered[p], int((ordered < ordered[p]).sum()))
+                                   for p in range(0, len(ordered), len(ordered) // 11)}
+
+
+def test_bins_of_a_null_group(spark):
+    df = spark.createDataFrame([(g, i, float(i)) for g in (None, "a") for i in range(10)], "grp string, id long, v double")
+    got = quantile_bins(df, "v", 5, "bin", ["id"], ["grp"], by_row=True).collect()
+    assert sorted((str(r["grp"]), r["id"], r["bin"]) for r in got) == sorted(
+        (str(g), i, max(1, math.ceil(Fraction(5 * i, 9)))) for g in (None, "a") for i in range(10))
