@@ -112,7 +112,8 @@ def learn_languages(docs: DataFrame, sample_docs: int = 100, sample_chars: int =
             found[lang], least[lang] = found.get(lang, 0) + n, zeros
     limits = docs.sparkSession.createDataFrame(list(least.items()), "lang string, least int")
     order = Window.partitionBy("lang").orderBy(F.desc("zeros"), "h")
-    chosen = (labelled.join(limits, "lang").where("zeros >= least").dropDuplicates(["lang", "h"])
+    # One row per language, made here.
+    chosen = (labelled.join(F.broadcast(limits), "lang").where("zeros >= least").dropDuplicates(["lang", "h"])
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_docs))
     samples: dict[str, list[bytes]] = {}
     for lang, text in chosen.orderBy("lang", "place").select("lang", "stretch").collect():
