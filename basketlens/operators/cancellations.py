@@ -26,12 +26,14 @@ def remove_cancelled_purchases(lines: DataFrame) -> DataFrame:
     """
     cancelled = is_cancellation(F.col("invoice"))
     step = F.when(~cancelled & (F.col("quantity") > 0), 1).when(cancelled & (F.col("quantity") < 0), -1)
-    group = Window.partitionBy("customer_id", "price", F.lower("stock_code"), F.abs("quantity"))
+    # Ready-made columns, so that both windows see the same partitioning; adding 0.0 makes -0.0 and 0.0 one price.
+    keys = {"_code": F.lower("stock_code"), "_size": F.abs("quantity"), "_price": (F.col("price") + F.lit(0.0)).cast("string")}
+    group = Window.partitionBy("customer_id", *keys)
     in_time = group.orderBy("invoice_date", F.desc("_step"), "invoice", "stock_code", "description", "country",
                             "ingested_at")
     # Running backwards keeps the window linear: a frame that ends at the last row is summed anew for every row.
     later = group.orderBy(F.desc("_position")).rowsBetween(Window.unboundedPreceding, -1)
-    balanced = (drop_incomplete(lines).withColumn("_step", step).where("_step is not null")
+    balanced = (drop_incomplete(lines).withColumns({"_step": step, **keys}).where("_step is not null")
                 .withColumn("_position", F.row_number().over(in_time))
                 .withColumn("_balance", F.sum("_step").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
                 .withColumn("_lowest_later", F.min("_balance").over(later)))

@@ -62,3 +62,8 @@ def test_cancellation_before_its_purchase_takes_nothing(spark):
     assert remove_cancelled_purchases(spark.createDataFrame([line, early], S.INVOICE_LINES)).count() == 1
     assert remove_cancelled_purchases(spark.createDataFrame([line, same_time], S.INVOICE_LINES)).count() == 0
     assert remove_cancelled_purchases(spark.createDataFrame([], S.INVOICE_LINES)).count() == 0
+
+
+def test_one_shuffle(spark):
+    plan = lines.remove_cancelled_purchases(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
