@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.operators.profiling import numeric_columns, present
+from basketlens.sources.sinks import table_exists
 
 PROBS, NAMES = (0.05, 0.5, 0.95, 0.99), ("q05", "q50", "q95", "q99")
 KLL_SIZE = 800     # quantiles within about 0.4 % of the rows
@@ -44,7 +45,7 @@ def update_profiles(lines: DataFrame, table: str, arrival: str = "ingested_at")
     """
     spark = lines.sparkSession
     run, since = 0, None
-    if _exists(spark, table):
+    if table_exists(spark, table):
         run, since = spark.read.parquet(table).agg(F.max("run") + 1, F.max("day")).first()
     new = lines if since is None else lines.where(F.col(arrival) >= F.lit(since).cast("timestamp_ntz"))
     day_profiles(new, arrival).withColumn("run", F.lit(run or 0)).write.mode("append").parquet(table)
@@ -53,14 +54,6 @@ def update_profiles(lines: DataFrame, table: str, arrival: str = "ingested_at")
     return stored.join(newest, ["day", "column_name", "run"]).drop("run")
 
 
-def _exists(spark: SparkSession, table: str) -> bool:
-    from pyspark.errors import AnalysisException
-    try:
-        return bool(spark.read.parquet(table).columns)
-    except AnalysisException:
-        return False
-
-
 def _merged(profiles: DataFrame, key: str) -> DataFrame:
     return profiles.groupBy(key, "column_name").agg(
         F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.hll_union_agg("hll").alias("hll"),

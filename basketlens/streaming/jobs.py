@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketlens import schema as S
 from basketlens.operators import cleaning as C
 from basketlens.sources.files import nan_to_null
-from basketlens.sources.sinks import latest_version, read_table, replace_table
+from basketlens.sources.sinks import latest_version, read_table, replace_table, table_exists
 
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,15 +45,6 @@ def _same_line(left: str, right: str) -> Column:
     return cond & F.col(f"{left}.invoice_day").eqNullSafe(F.col(f"{right}.invoice_day"))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    from pyspark.errors import AnalysisException
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def append_new_lines(batch: DataFrame, lines_table: str) -> None:
     """Append the batch's lines that the table does not hold yet, each once, earliest arrival kept.
 
@@ -64,7 +55,7 @@ def append_new_lines(batch: DataFrame, lines_table: str) -> None:
     spark = batch.sparkSession
     incoming = (batch.groupBy(*S.LINE_FIELDS).agg(F.min("ingested_at").alias("ingested_at"))
                 .withColumn("invoice_day", F.to_date("invoice_date")))
-    if _path_exists(spark, lines_table):
+    if table_exists(spark, lines_table):
         days = [r[0] for r in incoming.select("invoice_day").distinct().collect()]
         existing = spark.read.parquet(lines_table)
         non_null = [d for d in days if d is not None]

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from basketlens import schema as S
 from basketlens.operators import workbook as W
-from basketlens.streaming.jobs import _path_exists, run_until_caught_up
+from basketlens.sources.sinks import table_exists
+from basketlens.streaming.jobs import run_until_caught_up
 
 ROW_KEY = ["workbook", "sheet", "row_no"]
 FOLDERS = 64
@@ -25,7 +26,7 @@ def append_unseen(rows: DataFrame, table: str) -> None:
     """Append rows whose (workbook, sheet, row_no) the table does not hold yet."""
     spark = rows.sparkSession
     rows = rows.withColumn("folder", F.pmod(F.xxhash64("workbook"), F.lit(FOLDERS)).cast("int"))
-    if _path_exists(spark, table):
+    if table_exists(spark, table):
         # The semi-join lets Spark read the arriving workbooks' folders only.
         existing = (spark.read.parquet(table).select(*ROW_KEY, "folder")
                     .join(rows.select("folder").distinct(), "folder", "left_semi"))
@@ -35,7 +36,7 @@ def append_unseen(rows: DataFrame, table: str) -> None:
 
 def _stored_rows(spark: SparkSession, table: str, like: DataFrame) -> DataFrame:
     """The table's rows with the columns of ``like``; none while nothing has been appended."""
-    if not _path_exists(spark, table):
+    if not table_exists(spark, table):
         return like.limit(0)
     return spark.read.parquet(table).select(*like.columns)
 
