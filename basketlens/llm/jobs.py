@@ -88,7 +88,7 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines and the long lines that an earlier place holds."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_dedup.dedup_lines(docs, min_lines=2, passage_words=50).select(
-        "_row.doc_id", "n_lines", "n_removed", "n_runs", "kept_text")
+        "_row.doc_id", "n_lines", "n_removed", "n_runs", "copies", "kept_text")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,6 +128,28 @@ def test_long_line_between_different_lines_goes(spark):
     assert got == {1: (0, 0, docs[0][1]), 2: (1, 1, f"c\nd\n{short}\ne"), 3: (1, 1, ""), 4: (3, 1, "f"), 5: (2, 1, "g\nh")}
 
 
+def test_copied_lines_name_the_place_they_copy_for_longest(spark):
+    docs = [(1, "a\nb\nx"), (2, "a\nb\nc\nd\ne\nf\ng"), (3, "h\na\nb\nc\nd\ne\nf\ni"), (4, "c\nj\nd\nk\nd\nk")]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = dict(line_dedup.dedup_lines(df).select("_row.doc_id", "copies").collect())
+    assert got[1] is None and got[2] == [(0, 2, 1, 0)] and got[4] == [(4, 6, 4, 2)]
+    # Two lines stand in document 1 first, but all six in document 2.
+    assert (1, 7, 2, 0) in got[3]
+
+
+def test_every_copy_equals_its_source(spark):
+    rng = random.Random(8)
+    docs = {i: [rng.choice("abc") for _ in range(rng.randint(1, 30))] for i in range(30)}
+    df = spark.createDataFrame([(i, "\n".join(x)) for i, x in docs.items()], "doc_id long, text string")
+    for doc, removed, copies in line_dedup.dedup_lines(df, min_lines=3).select("_row.doc_id", "n_removed", "copies").collect():
+        covered = set()
+        for first, past, source, line in copies or []:
+            assert past - first >= 3 and (source, line) < (doc, first)
+            assert docs[doc][first:past] == docs[source][line:line + past - first]
+            covered.update(range(first, past))
+        assert len(covered) == removed
+
+
 def test_line_dedup_keeps_rows_and_columns(spark):
     df, _ = odd_documents(spark)
     kept = line_dedup.remove_repeated_lines(df)
