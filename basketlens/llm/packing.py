@@ -157,7 +157,8 @@ def pack_pieces(pieces: DataFrame, length: int) -> DataFrame:
         left = placed.where("again").select("_key", "length")
         groups, turn = min(left.count() // GROUP_PIECES + 1, groups - 1), turn + 1
     alone = full.withColumn("sequence_id", F.col("_key")).withColumn("offset", F.lit(0).cast("bigint"))
-    return alone.unionByName(short.join(places, "_key")).drop("_key")
+    # The same plan at every size: each short piece is shuffled once.
+    return alone.unionByName(short.join(places.hint("merge"), "_key")).drop("_key")
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
