@@ -4,7 +4,8 @@ Every run of three words of every document is joined by its hash to the places
 it has in the notices.  Hits of one copy of a notice share the offset between
 document and notice, so votes add up on that diagonal; a word added or left
 out moves the rest to a neighbouring diagonal, and those are merged.  A merged
-span counts as a find only if it covers enough of the notice's words.
+span is verified by the notice's words that it holds, each counted once, so a
+fragment repeated many times is no notice.
 """
 
 from __future__ import annotations
@@ -59,19 +60,20 @@ def _scan(docs: DataFrame, id_col: str, text_col: str, phrases: Mapping[str, str
     hits = runs.join(F.broadcast(places), ["gram", "first"])
     start = F.col("at") - 1 - F.col("place")
     diagonals = (hits.groupBy(*DOC, "label", "exact", "size", start.alias("diagonal"))
-                 .agg(F.count_distinct("place").alias("votes"), F.min("at").alias("low"), F.max("at").alias("high"),
+                 .agg(F.collect_set("place").alias("places"), F.min("at").alias("low"), F.max("at").alias("high"),
                       F.count("*").alias("hits")))
     near = Window.partitionBy(*DOC, "label", "exact").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(near) > max_shift)
     merged = (diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("span", F.sum("apart").over(near))
               .groupBy(*DOC, "label", "exact", "size", "span")
-              .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.count("*").alias("diagonals"),
+              .agg(F.min("diagonal").alias("start"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
                    F.sum("hits").alias("hits"), F.min("low").alias("low"),
                    (F.max("high") - F.min("low") + GRAM).alias("length")))
-    # Each diagonal's run of votes covers two words more than it has votes.
-    cover = F.least(F.lit(1.0), (F.col("votes") + (GRAM - 1) * F.col("diagonals")) / F.col("size"))
-    exact = F.col("exact") & (F.col("votes") == F.col("size") - GRAM + 1)
+    # A vote stands for GRAM words of the notice, which its neighbours' votes share.
+    held = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + GRAM - 1))))
+    cover = F.least(F.lit(1.0), F.size(held) / F.col("size"))
+    exact = F.col("exact") & (F.size("places") == F.col("size") - GRAM + 1)
     fuzzy = ~F.col("exact") & (cover >= min_cover) & (F.col("length") <= 1.5 * F.col("size"))
     return merged.withColumn("base", exact).withColumn("found", exact | fuzzy).withColumn("cover", cover)
 

@@ -1,5 +1,6 @@
 """Quality rules, the weakly labelled classifier and the licence scan."""
 
+import random
 import re
 from collections import Counter
 
@@ -73,6 +74,34 @@ def test_every_license_find_has_its_place(spark):
     assert [(r["label"], r["start"]) for r in spans if r["doc_id"] == 2] == [("mit", 2)]
 
 
+def test_repeated_fragments_are_no_notice(spark):
+    isc = " ".join(NOTICES["isc"].split())
+    edited = isc.replace("any purpose", "any lawful purpose").replace("modify, and/or", "modify and")
+    rows = [(1, "permission to use " * 7), (2, "to use copy modify " * 5 + "permission to use"), (3, edited), (4, isc)]
+    got = {r["doc_id"]: r for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[i]["labels"] for i in range(1, 5)] == ["", "", "isc", "isc"]
+    assert got[1]["score"] == 0 and 0.8 <= got[3]["score"] < 1 and got[4]["score"] == 1
+
+
+def places(text, phrase):
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    size = len(phrase.split())
+    return len(words), [i for i in range(len(words) - size + 1) if words[i:i + size] == phrase.split()]
+
+
+def test_phrases_match_brute_force(spark):
+    rng = random.Random(3)
+    pool = " ".join(licenses.PHRASES.values()).split() + ["MIT", "License", "É", "cc-by", "by-nc"]
+    docs = [(i, " ".join(rng.choices([*pool, *licenses.PHRASES.values()], k=rng.randint(0, 40)))) for i in range(80)]
+    df = spark.createDataFrame(docs + [(99, None)], "doc_id long, text string")
+    for r in licenses.find_licenses(df).collect():
+        found = {label: places(dict(docs).get(r["doc_id"]), phrase) for label, phrase in licenses.PHRASES.items()}
+        starts = sorted(i for _, at in found.values() for i in at)
+        assert (r["n_words"], r["n_base"]) == (found["mit"][0], len(starts))
+        assert (r["first_word"], r["last_word"]) == ((starts[0], starts[-1]) if starts else (None, None))
+        assert r["base_labels"] == ",".join(sorted(label for label, (_, at) in found.items() if at))
+
+
 def test_license_phrases_and_notices(spark):
     notice = " ".join(NOTICES["mit"].split())
     changed = notice.replace("free of charge", "entirely free of any charge").replace("publish, ", "")
