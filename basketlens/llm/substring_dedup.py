@@ -96,6 +96,12 @@ def _by_bucket(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
             yield int(bucket[a]), slice(a, b)
 
 
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of bytes in order, and which of them each row is."""
+    found, of = np.unique(np.ascontiguousarray(rows).view(f"V{rows.shape[1]}").ravel(), return_inverse=True)
+    return found.view(np.uint8).reshape(-1, rows.shape[1]), of.ravel()
+
+
 class SubstringDedup:
     """The steps that run on the executors; ``min_bytes`` is the length of the strings compared."""
 
@@ -140,25 +146,31 @@ class SubstringDedup:
             keys.append(own)
             places.append(np.stack([np.full(len(at), ids[row]), np.full(len(at), row), at], 1))
         if not keys:
-            return _table([], "part", "bucket", "contexts", "places")
+            return _table([], "part", "bucket", "contexts", "copies", "places")
         keys = np.concatenate(keys)
         order = np.argsort(keys, kind="stable")
         contexts, places = np.concatenate(contexts)[order], np.concatenate(places)[order]
-        rows = [(key[0].as_py(), b, compress(contexts[s].tobytes()), compress(places[s].T.astype("<i8").tobytes()))
-                for b, s in _by_bucket(keys[order])]
-        return _table(rows, "part", "bucket", "contexts", "places")
+        rows = []
+        for b, s in _by_bucket(keys[order]):
+            # A passage that many documents hold leaves the part once.
+            distinct, of = _distinct(contexts[s])
+            rows.append((key[0].as_py(), b, compress(distinct.tobytes()), compress(of.astype("<u4").tobytes()),
+                         compress(places[s].T.astype("<i8").tobytes())))
+        return _table(rows, "part", "bucket", "contexts", "copies", "places")
 
     def mark_repeats(self, key: tuple, table: pa.Table) -> pa.Table:
         """For every context the strings, by offset, that start in an earlier document."""
         size = GRAM + 2 * self.margin + 2
-        raw = np.frombuffer(b"".join(map(decompress, table["contexts"].to_pylist())), np.uint8).reshape(-1, size)
+        raw = [np.frombuffer(decompress(x), np.uint8).reshape(-1, size) for x in table["contexts"].to_pylist()]
+        begins = np.cumsum([0, *map(len, raw)]).tolist()
+        distinct, of = _distinct(np.concatenate(raw))
+        del raw
+        of = np.concatenate([of[begin + np.frombuffer(decompress(x), "<u4").astype(np.int64)]
+                             for begin, x in zip(begins, table["copies"].to_pylist())])
         sent = [np.frombuffer(decompress(x), "<i8").reshape(3, -1) for x in table["places"].to_pylist()]
         places = np.concatenate(sent, axis=1).T
-        distinct, of = np.unique(raw.view(f"V{size}").ravel(), return_inverse=True)
-        of = of.ravel()
         first = np.full(len(distinct), np.iinfo(np.int64).max)
         np.minimum.at(first, of, places[:, 0])
-        distinct = distinct.view(np.uint8).reshape(-1, size)
         possible = self._possible(distinct)
         repeated = np.zeros((len(distinct), self.margin + 1), dtype=bool)
         anchor = distinct[:, :GRAM].copy().view(f"V{GRAM}").ravel()
@@ -304,7 +316,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     named = part.applyInArrow(lambda key, rows: work.name_anchors(key, rows), _fields("part", "bucket", "keys", "many"))
     shared = named.groupBy("bucket").applyInArrow(lambda key, rows: work.shared_anchors(key, rows), _fields("part", "bucket", "keys"))
     contexts = part.cogroup(shared.groupBy("part")).applyInArrow(
-        lambda key, texts, found: work.send_contexts(key, texts, found), _fields("part", "bucket", "contexts", "places"))
+        lambda key, texts, found: work.send_contexts(key, texts, found), _fields("part", "bucket", "contexts", "copies", "places"))
     marks = contexts.groupBy("bucket").applyInArrow(lambda key, rows: work.mark_repeats(key, rows), _fields("part", "places", "marks"))
     row = texts.schema["row"].dataType.simpleString()
     return part.cogroup(marks.groupBy("part")).applyInArrow(
