Line ingestion writes each day's lines together and opens only the days it needs

Symptom: stream_ingest_invoice_lines spends most of its time writing and reopening tiny files, and lists the whole lines table twice for every micro-batch.
Evidence: every write task opened a file for nearly every invoice day, and the duplicate check listed every day folder before it filtered them. 530,000 lines in four batches took 6,057 tasks and 256 s of task time.
Fix: lines are rebalanced by invoice day before the write, with large days split, and the duplicate check opens only the folders of the days in the batch.
Effect: at 1 GB of input CPU 1734 -> 1432 s, shuffle 6.10 -> 9.02 GB, spill 0.00 -> 0.00 GB, read 7.81 -> 7.51 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 9464 -> 6490 s, shuffle 38.96 -> 58.36 GB, spill 6.83 -> 6.83 GB, read 49.30 -> 45.70 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1500 -> 1220 s, shuffle 6.09 -> 9.01 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 7.50 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -17,6 +17,8 @@ from basketlens.operators import cleaning as C
 from basketlens.sources.files import nan_to_null
 from basketlens.sources.sinks import latest_version, read_table, replace_table, table_exists
 
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"   # where partitioned tables keep rows without a partition value
+
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Invoice lines arriving as Parquet files under ``source`` (a folder or a glob)."""
@@ -48,24 +50,23 @@ def _same_line(left: str, right: str) -> Column:
 def append_new_lines(batch: DataFrame, lines_table: str) -> None:
     """Append the batch's lines that the table does not hold yet, each once, earliest arrival kept.
 
-    The table is partitioned by invoice day, so the duplicate check reads only
-    the days present in the batch; the table itself is the duplicate-detection
-    state, so no streaming state grows.  Replaying a batch appends nothing new.
+    The table is partitioned by invoice day, so the duplicate check lists and
+    reads only the days present in the batch; the table itself is the
+    duplicate-detection state, so no streaming state grows.  Replaying a batch
+    appends nothing new.
     """
     spark = batch.sparkSession
     incoming = (batch.groupBy(*S.LINE_FIELDS).agg(F.min("ingested_at").alias("ingested_at"))
                 .withColumn("invoice_day", F.to_date("invoice_date")))
-    if table_exists(spark, lines_table):
-        days = [r[0] for r in incoming.select("invoice_day").distinct().collect()]
-        existing = spark.read.parquet(lines_table)
-        non_null = [d for d in days if d is not None]
-        wanted = F.col("invoice_day").isin(non_null) if non_null else F.lit(False)
-        if any(d is None for d in days):
-            wanted = wanted | F.col("invoice_day").isNull()
-        existing = existing.filter(wanted)
+    days = [r[0] or NULL_FOLDER for r in incoming.select(F.col("invoice_day").cast("string")).distinct().collect()]
+    folders = f"{lines_table}/invoice_day={{{','.join(days)}}}"
+    if days and table_exists(spark, folders):
+        existing = (spark.read.schema(S.INVOICE_LINES).parquet(folders)
+                    .withColumn("invoice_day", F.to_date("invoice_date")))
         incoming = incoming.alias("n").join(existing.alias("o"), _same_line("n", "o"), "left_anti")
-    incoming.select(*S.INVOICE_LINES.fieldNames(), "invoice_day").write.mode("append") \
-        .partitionBy("invoice_day").parquet(lines_table)
+    # A day's lines are brought together, so that its folder gets few files; large days are split.
+    incoming.select(*S.INVOICE_LINES.fieldNames(), "invoice_day").hint("rebalance", F.col("invoice_day")) \
+        .write.mode("append").partitionBy("invoice_day").parquet(lines_table)
 
 
 def ingest_lines(spark: SparkSession, source: str, lines_table: str, checkpoint: str,

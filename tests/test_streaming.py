@@ -62,6 +62,46 @@ def test_ingest_drops_copies_and_resumes(spark, scratch, arrivals):
     assert len(resent) == 1 and resent.iloc[0]["ingested_at"] == T0 + dt.timedelta(hours=2)
 
 
+def _files_per_day(table):
+    return {day: sum(f.endswith(".parquet") for f in os.listdir(os.path.join(table, day)))
+            for day in os.listdir(table) if day.startswith("invoice_day=")}
+
+
+def test_append_writes_one_file_per_day(spark, scratch):
+    """Tasks are not merged here, as with large batches: a day's lines still end up together."""
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        for _ in range(2):   # the second time all lines are known
+            rows = [_line(str(i), "A", 1, 1.0, i, i % 2, 1) for i in range(60)]
+            jobs.append_new_lines(spark.createDataFrame(rows, S.INVOICE_LINES), f"{scratch}/lines")
+            assert _files_per_day(f"{scratch}/lines") == {"invoice_day=2024-03-01": 1, "invoice_day=2024-03-02": 1}
+    finally:
+        spark.conf.set(merging, before)
+
+
+def test_append_reads_only_days_of_the_batch(spark, scratch):
+    table = f"{scratch}/lines"
+    first, later = _line("1", "A", 1, 1.0, 1, 0, 1), _line("2", "A", 1, 1.0, 1, 1, 1)
+    jobs.append_new_lines(spark.createDataFrame([first], S.INVOICE_LINES), table)
+    os.mkdir(f"{table}/invoice_day=1999-01-01")
+    with open(f"{table}/invoice_day=1999-01-01/part-0.parquet", "w") as f:
+        f.write("made up for this test: an unreadable file of another day")
+    jobs.append_new_lines(spark.createDataFrame([first, later], S.INVOICE_LINES), table)
+    assert sorted(r["invoice"] for r in spark.read.parquet(f"{table}/invoice_day=2024*").collect()) == ["1", "2"]
+
+
+def test_append_keeps_odd_lines_once(spark, scratch):
+    """Made-up lines without a date or without any value are compared like others; an empty batch adds nothing."""
+    undated = ("1", "A", None, 1, None, 2.0, None, "EIRE", T0)
+    batches = [[undated, undated, (None,) * 9], [], [undated, (None,) * 9, ("2", *undated[1:])]]
+    for batch in batches:
+        jobs.append_new_lines(spark.createDataFrame(batch, S.INVOICE_LINES), f"{scratch}/lines")
+    got = spark.read.parquet(f"{scratch}/lines").select(*S.INVOICE_LINES.fieldNames()).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([undated, ("2", *undated[1:]), (None,) * 9], key=str)
+
+
 def test_customer_upsert_equals_batch(spark, scratch, arrivals):
     table, ckpt = os.path.join(scratch, "customers"), os.path.join(scratch, "ckpt")
     _write(spark, arrivals, 0, BATCHES[0])
