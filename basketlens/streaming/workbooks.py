Workbook ingestion writes each folder's rows together instead of one small file per task

Symptom: stream_ingest_workbooks leaves many tiny files, which every later duplicate check and read has to open again.
Evidence: every task that held parsed rows wrote its own file to each workbook folder it had rows for. 40,000 worksheet rows in two batches took 206 tasks and 41 s of task time.
Fix: rows are rebalanced by folder before they are appended, and large folders are split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1175 -> 460 s, shuffle 1.12 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 6.11 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 503 MB; at 6 GB of input CPU 2438 -> 1524 s, shuffle 6.96 -> 8.49 GB, spill 0.00 -> 0.00 GB, read 39.68 -> 38.46 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1283 -> 541 s, shuffle 1.12 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 7.92 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 503 MB.

@@ -31,7 +31,8 @@ def append_unseen(rows: DataFrame, table: str) -> None:
         existing = (spark.read.parquet(table).select(*ROW_KEY, "folder")
                     .join(rows.select("folder").distinct(), "folder", "left_semi"))
         rows = rows.join(existing, [*ROW_KEY, "folder"], "left_anti")
-    rows.write.mode("append").partitionBy("folder").parquet(table)
+    # A folder's rows are brought together, so that it gets few files; large folders are split.
+    rows.hint("rebalance", F.col("folder")).write.mode("append").partitionBy("folder").parquet(table)
 
 
 def _stored_rows(spark: SparkSession, table: str, like: DataFrame) -> DataFrame:

@@ -166,3 +166,17 @@ def test_workbook_uploads(spark, scratch, cells, valid, rejected):
         got = workbooks.ingest_workbooks(spark, source, *places).collect()
         assert sum(r["reason"] is None for r in got) == valid and len(got) == valid + rejected
         assert all(r["workbook"] == "007" for r in got)
+
+
+def test_workbook_folder_gets_one_file_per_append(spark, scratch):
+    """Made-up rows: however many tasks hold them, a folder gets one file; a row without a workbook is never known."""
+    table = f"{scratch}/lines"
+    rows = [("a", "s", i) for i in range(40)] + [(None, "s", 1)]
+    for repeat, extra in ((1, []), (2, [("a", "s", 40)]), (3, [])):
+        batch = spark.createDataFrame(rows + extra, "workbook string, sheet string, row_no int").repartition(8)
+        workbooks.append_unseen(batch, table)
+        got = spark.read.parquet(table)
+        assert got.where("workbook is null").count() == repeat
+        assert got.where("workbook = 'a'").count() == (40 if repeat == 1 else 41)
+    files = [sum(f.endswith(".parquet") for f in names) for folder, _, names in os.walk(table) if "folder=" in folder]
+    assert sorted(files) == [2, 3]   # the third append held no new row of workbook a
